@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import reports
-from tillpoint.sources.tables import load_tables
+from tillpoint.operators import catalog, column_jobs, reports
+from tillpoint.session import new_work_dir
+from tillpoint.sources import export
+from tillpoint.sources.tables import load_report, load_tables
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -65,3 +67,84 @@ def sales_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _load(spark, tables_dir, "invoices", "invoice_lines", "customers", "staff", "outlets", "companies")
     return reports.sales_of_day(t["invoices"], t["invoice_lines"], t["customers"], t["staff"], t["outlets"],
                                 t["companies"])
+
+
+def list_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_categories(_load(spark, tables_dir, "categories")["categories"])
+
+
+def list_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_companies(_load(spark, tables_dir, "companies")["companies"])
+
+
+def list_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_customers(_load(spark, tables_dir, "customers")["customers"])
+
+
+def list_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.list_staff(_load(spark, tables_dir, "staff")["staff"])
+
+
+def lookup_admins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Administrators named as the responsible admin of some outlet."""
+    t = _load(spark, tables_dir, "admins", "outlets")
+    return catalog.lookup_admins(t["admins"], t["outlets"].select(F.col("admin_id").alias("id")))
+
+
+def list_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "outlets", "companies")
+    return catalog.list_outlets(t["outlets"], t["companies"])
+
+
+def list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "categories", "companies")
+    return catalog.list_products(t["products"], t["categories"], t["companies"])
+
+
+def low_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "categories")
+    return catalog.low_stock(t["products"], t["categories"])
+
+
+def low_stock_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "companies", "categories")
+    return catalog.low_stock_overview(t["products"], t["companies"], t["categories"])
+
+
+def product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "categories", "companies")
+    return catalog.product_report(t["products"], t["categories"], t["companies"])
+
+
+def tenant_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live rows of the active companies."""
+    t = _load(spark, tables_dir, "products", "customers", "staff", "companies")
+    active = t["companies"].where(F.col("active"))
+    return catalog.tenant_scope(t["products"], t["customers"], t["staff"], active)
+
+
+def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product report written as API-style JSON lines and read back."""
+    out = new_work_dir(spark, "export_json")
+    return export.export_json(product_report(spark, tables_dir), out)
+
+
+def stock_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_jobs.stock_level(_load(spark, tables_dir, "products")["products"])
+
+
+def format_cpf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_jobs.format_cpf(_load(spark, tables_dir, "customers")["customers"])
+
+
+def age_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_jobs.age_years(_load(spark, tables_dir, "customers")["customers"])
+
+
+def digest_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_jobs.digest_column(_load(spark, tables_dir, "staff")["staff"])
+
+
+def load_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all twelve tables with schema verification and report what was read."""
+    return load_report(load_tables(spark, tables_dir))
