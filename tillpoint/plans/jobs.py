@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import catalog, column_jobs, reports
+from tillpoint.operators import catalog, column_jobs, numbering, reports, sales, stock
+from tillpoint.operators import products as products_ops
 from tillpoint.session import new_work_dir
 from tillpoint.sources import export
-from tillpoint.sources.tables import load_report, load_tables
+from tillpoint.sources import requests as rq
+from tillpoint.sources.publish import publish
+from tillpoint.sources.tables import load_report, load_tables, write_table
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -148,3 +151,101 @@ def digest_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all twelve tables with schema verification and report what was read."""
     return load_report(load_tables(spark, tables_dir))
+
+
+# Stock -------------------------------------------------------------------------------------
+
+def apply_sales_to_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "invoice_lines")
+    return stock.apply_sales_to_stock(t["products"], t["invoice_lines"])
+
+
+def apply_purchases_to_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "purchase_lines")
+    return stock.apply_purchases_to_stock(t["products"], t["purchase_lines"])
+
+
+def closing_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "products", "invoice_lines", "purchase_lines")
+    return stock.closing_stock(t["products"], t["invoice_lines"], t["purchase_lines"])
+
+
+_LEDGER_TABLES = ("products", "invoices", "invoice_lines", "purchase_orders", "purchase_lines")
+
+
+def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the movement history and write it as a table, clustered by product."""
+    ledger = stock.stock_ledger(*_load(spark, tables_dir, *_LEDGER_TABLES).values())
+    out = new_work_dir(spark, "stock_ledger")
+    write_table(ledger, out, sort_within=["product_id", "movement_no"])
+    return spark.read.parquet(out)
+
+
+# Numbering ---------------------------------------------------------------------------------
+
+def _sale_request_seqs(api_requests: DataFrame, parsed_only: bool = False) -> DataFrame:
+    reqs = rq.requests_for(api_requests, "POST /api/sales")
+    if parsed_only:
+        reqs = reqs.where(F.col("body_ok"))
+    return reqs.select("seq")
+
+
+def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New invoice ids for the sale requests of the log, in arrival order."""
+    t = _load(spark, tables_dir, "api_requests", "invoices")
+    return numbering.assign_ids(_sale_request_seqs(t["api_requests"]), t["invoices"]).select("seq", "new_id")
+
+
+def assign_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next invoice numbers for the sale requests whose body parses."""
+    t = _load(spark, tables_dir, "api_requests", "invoices")
+    batch = _sale_request_seqs(t["api_requests"], parsed_only=True)
+    return numbering.assign_invoice_numbers(batch, t["invoices"]).select("seq", "invoice_no")
+
+
+def assign_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next product codes for the product creation requests that name a company."""
+    t = _load(spark, tables_dir, "api_requests", "products")
+    batch = (rq.requests_for(t["api_requests"], "POST /api/products")
+             .where(F.col("company_id").isNotNull()).select("seq", "company_id"))
+    return numbering.assign_product_codes(batch, t["products"]).select("seq", "company_id", "code")
+
+
+# Requests, sales and products --------------------------------------------------------------
+
+def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    classified, _ = rq.parse_requests(_load(spark, tables_dir, "api_requests")["api_requests"])
+    return classified
+
+
+def ingest_sale_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.ingest_sale_requests(_load(spark, tables_dir, "api_requests")["api_requests"])
+
+
+_POSTING_TABLES = ("api_requests", "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
+
+
+def post_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post the whole sale log: write invoices, lines, products, movements and quarantine; return outcomes."""
+    posting = sales.post_sales(*_load(spark, tables_dir, *_POSTING_TABLES).values())
+    out = new_work_dir(spark, "post_sales")
+    publish(posting._asdict(), out)
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def create_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "api_requests", "products", "categories")
+    created = products_ops.create_products(t["api_requests"], t["products"], t["categories"])
+    out = new_work_dir(spark, "create_products")
+    publish({"created": created, "new_products": products_ops.new_product_rows(created)}, out)
+    return spark.read.parquet(f"{out}/created").drop("description", "received_at")
+
+
+def opening_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products created with prefix-numbered codes, each with its opening stock movement."""
+    t = _load(spark, tables_dir, "api_requests", "products", "categories")
+    created = products_ops.create_products(t["api_requests"], t["products"], t["categories"], prefix_only=True)
+    out = new_work_dir(spark, "opening_movements")
+    publish({"new_products": products_ops.new_product_rows(created),
+             "movements": products_ops.opening_movements(created)}, out)
+    return spark.read.parquet(f"{out}/movements")
