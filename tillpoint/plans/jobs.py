@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import catalog, column_jobs, numbering, reports, sales, stock
+from tillpoint.operators import catalog, column_jobs, integrity, numbering, reports, sales, stock
 from tillpoint.operators import products as products_ops
+from tillpoint.schema import STORED_TABLES
 from tillpoint.session import new_work_dir
 from tillpoint.sources import export
 from tillpoint.sources import requests as rq
@@ -249,3 +250,43 @@ def opening_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish({"new_products": products_ops.new_product_rows(created),
              "movements": products_ops.opening_movements(created)}, out)
     return spark.read.parquet(f"{out}/movements")
+
+
+# Integrity ---------------------------------------------------------------------------------
+
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return _load(spark, tables_dir, *STORED_TABLES)
+
+
+def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column-rule violations of every stored table, written to a quality table."""
+    out = new_work_dir(spark, "check_columns")
+    write_table(integrity.check_columns(_stored(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unique-key violations, written to a quality table."""
+    out = new_work_dir(spark, "check_unique")
+    write_table(integrity.check_unique(_stored(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_stored(spark, tables_dir))
+
+
+def blocked_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.blocked_deletes(_stored(spark, tables_dir))
+
+
+def purge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purge effects; the changed tables are written to a new location beside the effects."""
+    tables = _stored(spark, tables_dir)
+    effects = integrity.purge_rows(tables)
+    out = new_work_dir(spark, "purge_rows")
+    write_table(effects, f"{out}/effects")
+    effects = spark.read.parquet(f"{out}/effects")
+    nxt = integrity.apply_purge(tables, effects)
+    publish({name: nxt[name] for name in integrity.PURGEABLE}, f"{out}/tables")
+    return effects
