@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import catalog, column_jobs, integrity, numbering, reports, sales, stock
+from tillpoint.operators import accounts, catalog, changes, column_jobs, integrity, numbering, reports, sales, stock
 from tillpoint.operators import products as products_ops
 from tillpoint.schema import STORED_TABLES
 from tillpoint.session import new_work_dir
@@ -290,3 +290,119 @@ def purge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     nxt = integrity.apply_purge(tables, effects)
     publish({name: nxt[name] for name in integrity.PURGEABLE}, f"{out}/tables")
     return effects
+
+
+# Master-data changes -----------------------------------------------------------------------
+
+def _update_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    spec = changes.UPDATES[table]
+    parents = [p for (t, _), p in changes.UPDATE_PARENTS.items() if t == table]
+    t = _load(spark, tables_dir, "api_requests", table, *parents)
+    nxt = changes.apply_updates(spec, t[table], t["api_requests"], {p: t[p] for p in parents})
+    out = new_work_dir(spark, f"update_{table}")
+    write_table(nxt, out)
+    return spark.read.parquet(out)
+
+
+def update_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "products")
+
+
+def update_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "customers")
+
+
+def update_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "staff")
+
+
+def update_admins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "admins")
+
+
+def update_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "categories")
+
+
+def update_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "outlets")
+
+
+def update_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _update_job(spark, tables_dir, "companies")
+
+
+_DELETABLE = ("products", "customers", "staff", "categories", "outlets", "companies", "admins")
+
+
+def soft_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the DELETE requests deactivate; each changed table is written with those rows inactive."""
+    t = _load(spark, tables_dir, "api_requests", *_DELETABLE)
+    out = new_work_dir(spark, "soft_delete_rows")
+    write_table(changes.soft_delete_rows(t, t["api_requests"]), f"{out}/deleted")
+    deleted = spark.read.parquet(f"{out}/deleted")
+    publish({name: changes.apply_soft_deletes(name, t[name], deleted) for name in _DELETABLE}, f"{out}/tables")
+    return deleted
+
+
+_INSERT_COLUMNS = {
+    "customers": ["seq", "accepted", "reject_reason", "customer_id", "full_name", "cpf", "cnpj", "customer_type",
+                  "email", "phone", "city", "state", "postcode", "company_id"],
+    "categories": ["seq", "accepted", "reject_reason", "category_id", "name", "description"],
+    "outlets": ["seq", "accepted", "reject_reason", "outlet_id", "name", "company_id", "admin_id", "address"],
+    "companies": ["seq", "accepted", "reject_reason", "company_id", "name", "cnpj", "address", "phone", "email"],
+}
+
+
+def _insert_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    spec = changes.INSERTS[table]
+    parents = sorted(set(spec.references.values()))
+    t = _load(spark, tables_dir, "api_requests", table, *parents)
+    outcomes = changes.insert_rows(spec, t[table], t["api_requests"], {p: t[p] for p in parents})
+    out = new_work_dir(spark, f"insert_{table}")
+    publish({"outcomes": outcomes, "new_rows": changes.new_rows(table, outcomes, spec.id_column)}, out)
+    return spark.read.parquet(f"{out}/outcomes").select(*_INSERT_COLUMNS[table])
+
+
+def insert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _insert_job(spark, tables_dir, "customers")
+
+
+def insert_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _insert_job(spark, tables_dir, "categories")
+
+
+def insert_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _insert_job(spark, tables_dir, "outlets")
+
+
+def insert_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _insert_job(spark, tables_dir, "companies")
+
+
+# Accounts ----------------------------------------------------------------------------------
+
+def resolve_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "api_requests", "staff", "admins")
+    resolved = accounts.resolve_logins(accounts.login_requests(t["api_requests"]), t["staff"], t["admins"])
+    return resolved.select("seq", "email", "account_id", "role", "full_name", "access_level", "company_id",
+                           "company_override")
+
+
+def session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of the logins resolved to staff users, appended to a sessions table."""
+    t = _load(spark, tables_dir, "api_requests", "staff", "admins")
+    resolved = accounts.resolve_logins(accounts.login_requests(t["api_requests"]), t["staff"], t["admins"])
+    out = new_work_dir(spark, "sessions")
+    write_table(accounts.session_records(resolved), out, mode="append")
+    return spark.read.parquet(out)
+
+
+def register_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screen sign-ups; accepted accounts are appended to staff with only a password digest."""
+    t = _load(spark, tables_dir, "api_requests", "staff")
+    screened = accounts.register_staff(t["api_requests"], t["staff"])
+    out = new_work_dir(spark, "register_staff")
+    publish({"outcomes": screened, "new_rows": changes.new_rows("staff", screened, "user_id")}, out)
+    return spark.read.parquet(f"{out}/outcomes").select(
+        "seq", "accepted", "reject_reason", "user_id", "full_name", "email", "access_level", "company_id")
