@@ -18,7 +18,12 @@ from tillpoint.session import new_work_dir
 from tillpoint.sources import export
 from tillpoint.sources import requests as rq
 from tillpoint.sources.publish import publish
-from tillpoint.sources.tables import load_report, load_tables, write_table
+from tillpoint.sources.tables import load_report, load_tables, table_path, write_table
+from tillpoint.streaming import daily as daily_streaming
+from tillpoint.streaming import ledger as ledger_streaming
+from tillpoint.streaming import posting as posting_streaming
+from tillpoint.streaming import sessions as sessions_streaming
+from tillpoint.streaming.sources import run_to_end, stream_table
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -406,3 +411,49 @@ def register_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish({"outcomes": screened, "new_rows": changes.new_rows("staff", screened, "user_id")}, out)
     return spark.read.parquet(f"{out}/outcomes").select(
         "seq", "accepted", "reject_reason", "user_id", "full_name", "email", "access_level", "company_id")
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return stream_table(spark, table, table_path(tables_dir, table), max_files_per_trigger=1)
+
+
+def stream_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream sale and purchase lines through the per-product balance state; return the appended movements."""
+    t = _load(spark, tables_dir, "products", "invoices", "purchase_orders")
+    out = new_work_dir(spark, "stream_stock_ledger")
+    q = ledger_streaming.start_ledger(_stream(spark, tables_dir, "invoice_lines"),
+                                      _stream(spark, tables_dir, "purchase_lines"),
+                                      t["products"], t["invoices"], t["purchase_orders"],
+                                      f"{out}/movements", f"{out}/checkpoint")
+    run_to_end(q)
+    return spark.read.parquet(f"{out}/movements")
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "staff", "admins")
+    out = new_work_dir(spark, "stream_sessions")
+    q = sessions_streaming.start_sessions(_stream(spark, tables_dir, "api_requests"), t["staff"], t["admins"],
+                                          f"{out}/sessions", f"{out}/checkpoint")
+    run_to_end(q)
+    return spark.read.parquet(f"{out}/sessions")
+
+
+def stream_company_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "outlets")
+    out = new_work_dir(spark, "stream_company_daily_sales")
+    q = daily_streaming.start_daily_sales(_stream(spark, tables_dir, "invoices"),
+                                          _stream(spark, tables_dir, "invoice_lines"), t["outlets"],
+                                          f"{out}/changes", f"{out}/checkpoint")
+    run_to_end(q)
+    return daily_streaming.daily_sales(spark.read.parquet(f"{out}/changes"))
+
+
+def stream_post_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
+    out = new_work_dir(spark, "stream_post_sales")
+    q = posting_streaming.start_posting(_stream(spark, tables_dir, "api_requests"), t, f"{out}/posted",
+                                        f"{out}/checkpoint")
+    run_to_end(q)
+    return posting_streaming.posted(spark, f"{out}/posted")
