@@ -161,8 +161,11 @@ def update_candidates(spec: UpdateSpec, current: DataFrame, api_requests: DataFr
             known = (parents or {})[parent].select(F.col("id").alias("_pid"))
             cands = (cands.join(known, F.col(column) == F.col("_pid"), "left")
                      .where(F.col(f"_t_{column}").isNull() | F.col("_pid").isNotNull()).drop("_pid"))
-    target = current.select("id", F.col("company_id").alias("_owner")) if spec.company_check else current.select("id")
-    cands = cands.join(target, "id")
+    since = ["_since"] if "_since" in current.columns else []
+    owner = [F.col("company_id").alias("_owner")] if spec.company_check else []
+    cands = cands.join(current.select("id", *owner, *since), "id")
+    if since:
+        cands = cands.where(F.col("seq") > F.col("_since")).drop("_since")
     if spec.company_check:
         cands = cands.where(F.col("_owner") == F.col("_claim")).drop("_owner")
     return cands.drop("_claim", *[f"_t_{f.column}" for f in spec.fields])
@@ -243,8 +246,11 @@ def soft_delete_rows(tables: dict[str, DataFrame], api_requests: DataFrame) -> D
     for segment, table in rq.RESOURCE_TABLES.items():
         mine = dels.where(F.col("_segment") == segment).select("seq", "received_at", F.col("target_id").alias("id"),
                                                                F.col("company_id").alias("_claim"))
-        rows = tables[table].select("id", "active", *(["company_id"] if table in COMPANY_OWNED else []))
+        since = ["_since"] if "_since" in tables[table].columns else []
+        rows = tables[table].select("id", "active", *(["company_id"] if table in COMPANY_OWNED else []), *since)
         hit = mine.join(rows, "id")
+        if since:
+            hit = hit.where(F.col("seq") > F.col("_since"))
         if table in COMPANY_OWNED:
             hit = hit.where(F.col("company_id") == F.col("_claim"))
         parts.append(hit.groupBy("id").agg(F.first("active").alias("was_active"),

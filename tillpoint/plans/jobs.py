@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators import accounts, catalog, changes, column_jobs, integrity, numbering, reports, sales, stock
 from tillpoint.operators import products as products_ops
+from tillpoint.plans import replay
+from tillpoint.plans.sql import register_sql
 from tillpoint.schema import STORED_TABLES
 from tillpoint.session import new_work_dir
 from tillpoint.sources import export
@@ -457,3 +459,29 @@ def stream_post_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         f"{out}/checkpoint")
     run_to_end(q)
     return posting_streaming.posted(spark, f"{out}/posted")
+
+
+# SQL surface -------------------------------------------------------------------------------
+
+_SQL_TABLES = ("companies", "products", "categories", "customers", "staff", "outlets", "invoices", "invoice_lines")
+
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the views and functions, then run the period report through its SQL table function."""
+    register_sql(spark, _load(spark, tables_dir, *_SQL_TABLES))
+    return spark.sql("SELECT * FROM sales_period_report(DATE'2024-01-01', DATE'2024-03-31', NULL)")
+
+
+_REPLAY_TABLES = ("companies", "categories", "admins", "outlets", "staff", "customers", "products", "invoices",
+                  "invoice_lines")
+
+
+def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole log, write every next table to a new folder, and summarise the change per table."""
+    t = _load(spark, tables_dir, "api_requests", *_REPLAY_TABLES)
+    before = {n: t[n] for n in _REPLAY_TABLES}
+    after = replay.replay_request_log(before, t["api_requests"])
+    out = new_work_dir(spark, "replay_request_log")
+    publish(after, out)
+    written = {n: spark.read.parquet(f"{out}/{n}") for n in after}
+    return replay.replay_summary(before, written)
