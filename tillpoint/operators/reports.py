@@ -33,8 +33,18 @@ def line_sums(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
-def with_net_total(invoices: DataFrame, invoice_lines: DataFrame, id_col: str = "id") -> DataFrame:
-    """Add line_count, gross_total and net_total to invoice rows (left join to line sums)."""
+def with_net_total(invoices: DataFrame, invoice_lines: DataFrame, id_col: str = "id",
+                   subset: bool = True) -> DataFrame:
+    """Add line_count, gross_total and net_total to invoice rows (left join to line sums).
+
+    With ``subset`` (the invoices are a selection, such as a time window or
+    a top k) lines are first reduced to those sales by a semi join, so only
+    their lines are aggregated; Spark broadcasts the id set when it is
+    small and shuffles otherwise.
+    """
+    if subset:
+        ids = invoices.select(F.col(id_col).alias("sale_id"))
+        invoice_lines = invoice_lines.join(ids, "sale_id", "left_semi")
     sums = line_sums(invoice_lines).withColumnRenamed("sale_id", "_sale_id")
     joined = invoices.join(sums, invoices[id_col] == sums["_sale_id"], "left").drop("_sale_id")
     gross = F.coalesce(F.col("line_net"), F.lit(0)).cast(TOTAL)
@@ -47,7 +57,7 @@ def with_net_total(invoices: DataFrame, invoice_lines: DataFrame, id_col: str =
 
 def sale_totals(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Gross and net total of every invoice from its stored lines and header discount."""
-    return (with_net_total(invoices.select("id", "discount"), invoice_lines)
+    return (with_net_total(invoices.select("id", "discount"), invoice_lines, subset=False)
             .select(F.col("id").alias("sale_id"), "line_count", "gross_total", "net_total"))
 
 
@@ -324,7 +334,8 @@ def sales_period_report(invoices: DataFrame, invoice_lines: DataFrame, customers
     if company_id is not None:
         outs = outs.where(F.col("company_id") == company_id)
     inv = inv.join(outs, "outlet_id")
-    sums = line_sums(invoice_lines).withColumnRenamed("sale_id", "id")
+    in_period = invoice_lines.join(inv.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
+    sums = line_sums(in_period).withColumnRenamed("sale_id", "id")
     inv = inv.join(sums, "id")
     cust = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer_name"))
     sell = staff.select(F.col("id").alias("user_id"), F.col("full_name").alias("seller_name"))
