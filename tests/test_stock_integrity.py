@@ -40,9 +40,13 @@ def test_ledger_chains_and_ends_at_closing_stock(spark, sf_dir):
 def test_purge_leaves_no_new_dangling_reference(spark, sf_dir):
     from tillpoint.operators.integrity import apply_purge, check_foreign_keys, purge_rows
     from tillpoint.plans.jobs import _stored
+    from tillpoint.session import materialize
     tables = _stored(spark, sf_dir)
     before = check_foreign_keys(tables)
-    after = check_foreign_keys(apply_purge(tables, purge_rows(tables)))
+    effects = materialize(purge_rows(tables))
+    assert effects.where("action = 'deleted'").count() > 0
+    nxt = {name: materialize(df) for name, df in apply_purge(tables, effects).items()}
+    after = check_foreign_keys(nxt)
     assert after.subtract(before).count() == 0
 
 

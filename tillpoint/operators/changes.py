@@ -10,7 +10,7 @@ depends only on earlier requests, the exact sequential answer is the fixed
 point of "accept every candidate that no currently-accepted earlier state
 conflicts with"; each round is a join on the key value, and the number of
 rounds is bounded by the longest chain of dependent conflicts (in practice
-two or three). Each round's accepted set is checkpointed to cut lineage.
+two or three). Each round's accepted set is written once to cut lineage.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.columns import folded
 from tillpoint.operators.numbering import number_rows
 from tillpoint.schema import ACCESS_LEVELS, CUSTOMER_TYPES, PRODUCT_KINDS, TABLES
-from tillpoint.session import checkpoint_root
+from tillpoint.session import checkpoint_root, materialize
 from tillpoint.sources import requests as rq
 
 _MIN_SEQ = -(2 ** 62)
@@ -128,11 +128,11 @@ def _same_sets(a: DataFrame, b: DataFrame) -> bool:
 def _fixpoint(candidates: DataFrame, refused_by: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Iterate ``accepted = candidates - refused_by(accepted)`` from ``accepted = candidates`` until stable."""
     checkpoint_root(candidates.sparkSession)
-    candidates = candidates.checkpoint()
+    candidates = materialize(candidates, "candidates")
     accepted = candidates
     while True:
         refused = refused_by(accepted).select("seq").distinct()
-        nxt = candidates.join(refused, "seq", "left_anti").checkpoint()
+        nxt = materialize(candidates.join(refused, "seq", "left_anti"), "accepted")
         if _same_sets(accepted, nxt):
             return nxt
         accepted = nxt
@@ -179,7 +179,7 @@ def _update_conflicts(spec: UpdateSpec, current: DataFrame, candidates: DataFram
         wanted = candidates.where(F.col(c).isNotNull()).select(_key(c, f).alias("_w")).distinct()
         relevant.append(current.join(wanted, _key(c, f) == F.col("_w"), "left_semi").select("id", *cols))
     originals = reduce(lambda a, b: a.unionByName(b), relevant).distinct().withColumn("start", F.lit(_MIN_SEQ))
-    originals = originals.checkpoint()
+    originals = materialize(originals, "key-holders")
 
     def refused_by(accepted: DataFrame) -> DataFrame:
         segs = originals.unionByName(accepted.select("id", *cols, F.col("seq").alias("start")))

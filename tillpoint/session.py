@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for. Timestamps in the data are
 # zoneless, so the session zone only matters for conversions; UTC keeps them stable.
@@ -61,3 +61,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tillpoint/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the input a single
+    time (a reliable checkpoint recomputes it to write its files) and keeps
+    the data columnar for the next stage.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -71,7 +71,10 @@ def with_route(requests: DataFrame) -> DataFrame:
 
 def requests_for(api_requests: DataFrame, *routes: str) -> DataFrame:
     """Distinct requests of the given routes with ``route``, ``target_id``, ``v`` (parsed body) and ``body_ok``."""
-    out = with_route(distinct_requests(api_requests)).where(F.col("route").isin(list(routes)))
+    # Copies of a request are identical rows, so filtering on the route before
+    # removing copies gives the same rows and de-duplicates far fewer bodies.
+    out = with_route(api_requests).where(F.col("route").isin(list(routes)))
+    out = distinct_requests(out)
     return out.withColumn("v", body_variant()).withColumn("body_ok", is_object(F.col("v")))
 
 
