@@ -40,11 +40,21 @@ def test_ledger_chains_and_ends_at_closing_stock(spark, sf_dir):
 def test_purge_leaves_no_new_dangling_reference(spark, sf_dir):
     from tillpoint.operators.integrity import apply_purge, check_foreign_keys, purge_rows
     from tillpoint.plans.jobs import _stored
+    from pyspark.sql import functions as F
     from tillpoint.session import materialize
     tables = _stored(spark, sf_dir)
+    # deactivate every category and the products that no line references
+    sold = tables["invoice_lines"].select("product_id").union(tables["purchase_lines"].select("product_id"))
+    tables["categories"] = tables["categories"].withColumn("active", F.lit(False))
+    idle = tables["products"].join(sold.withColumnRenamed("product_id", "id"), "id", "left_anti").select("id")
+    tables["products"] = (tables["products"].join(idle.withColumn("_idle", F.lit(True)), "id", "left")
+                          .withColumn("active", F.when(F.col("_idle"), False).otherwise(F.col("active")))
+                          .drop("_idle"))
+    tables = {k: materialize(v) for k, v in tables.items()}
     before = check_foreign_keys(tables)
     effects = materialize(purge_rows(tables))
     assert effects.where("action = 'deleted'").count() > 0
+    assert effects.where("action = 'nulled' AND column_name = 'category_id'").count() > 0
     nxt = {name: materialize(df) for name, df in apply_purge(tables, effects).items()}
     after = check_foreign_keys(nxt)
     assert after.subtract(before).count() == 0
