@@ -20,3 +20,25 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, sf_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, sf_dir), sf_dir, sql)
+
+
+def test_dashboard_lists_follow_the_top_k_reports(spark, sf_dir):
+    import json
+    import os
+    board = {r.company_id: r for r in jobs.dashboard(spark, sf_dir).collect()}
+    kpis = {r.company_id: r for r in jobs.company_kpis(spark, sf_dir).collect()}
+    low = jobs.lowest_stock(spark, sf_dir).collect()
+    recent = jobs.recent_sales(spark, sf_dir).collect()
+    assert board.keys() == kpis.keys()
+    for cid, row in board.items():
+        assert row.total_sales == kpis[cid].total_sales and row.sales_revenue == kpis[cid].sales_revenue
+        assert [x.id for x in row.low_stock] == [r.id for r in sorted(low, key=lambda r: r.rank) if r.company_id == cid]
+        assert [x.invoice_no for x in row.recent] == [
+            r.invoice_no for r in sorted(recent, key=lambda r: r.rank) if r.company_id == cid]
+    one = jobs.dashboard(spark, sf_dir, company_id=1).collect()
+    assert len(one) == 1 and one[0].total_sales == kpis[1].total_sales
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "", 1)
+    written = [os.path.join(dp, f) for dp, _, fs in os.walk(root) if "/tillpoint/dashboard-" in dp
+               for f in fs if f.endswith(".json")]
+    doc = json.loads(open(written[0]).readline())
+    assert set(doc) >= {"company_id", "low_stock", "recent", "sales_revenue"}

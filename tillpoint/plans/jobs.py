@@ -65,8 +65,13 @@ def recent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recent_sales(t["invoices"], t["invoice_lines"], t["outlets"], t["customers"])
 
 
-def dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dashboard(*_load(spark, tables_dir, *_KPI_TABLES).values())
+def dashboard(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+              company_id: int | None = None) -> DataFrame:
+    """The nested dashboard of every company (or one), also written as JSON lines with nulls kept."""
+    board = reports.dashboard(*_load(spark, tables_dir, *_KPI_TABLES).values(), as_of=as_of, company_id=company_id)
+    out = new_work_dir(spark, "dashboard")
+    export.write_nested_json(board, out)
+    return board
 
 
 def sales_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:

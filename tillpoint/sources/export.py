@@ -34,6 +34,12 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     api_json_columns(df).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
+def write_nested_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows with nested lists as JSON lines, nulls kept, zoneless times as 'YYYY-MM-DD HH:MM:SS'."""
+    (df.write.mode(mode).option("ignoreNullFields", "false")
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path))
+
+
 def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
     """Read written JSON lines back as text: (key, json)."""
     text = spark.read.text(path)
