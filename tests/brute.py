@@ -307,3 +307,156 @@ def resolve_logins(d):
         company = body_company if override else (acct["company_id"] if acct else None)
         out[r["seq"]] = (email, acct["id"] if acct else None, role, company, override)
     return out
+
+
+def _apply_updates(d, table, segment, mapping, company_check, valid, unique=(), empty_null=()):
+    """Generic sequential update: mapping is [(column, body key, parser)]."""
+    state = {r["id"]: dict(r) for r in rows(d, table)}
+    for r in requests(d, "PUT", rf"/api/{segment}/[0-9]+"):
+        row = state.get(int(r["path"].rsplit("/", 1)[1]))
+        b = parse(r["body"])
+        if row is None or b is None:
+            continue
+        if company_check and (row["company_id"] is None or row["company_id"] != r["company_id"]):
+            continue
+        if not valid(b):
+            continue
+        new = {}
+        for col, key, conv in mapping:
+            v = text(b, key)
+            if key in empty_null and v == "":
+                v = None
+            new[col] = conv(v) if v is not None else None
+        clash = False
+        for col, folded in unique:
+            if new[col] is None:
+                continue
+            f = fold if folded else (lambda x: x)
+            if any(o["id"] != row["id"] and o[col] is not None and f(o[col]) == f(new[col]) for o in state.values()):
+                clash = True
+        if clash:
+            continue
+        if "updated_at" in row and any(row[c] != new[c] for c in new):
+            row["updated_at"] = r["received_at"]
+        row.update(new)
+    return state
+
+
+def _same(x):
+    return x
+
+
+def update_products(d):
+    cats = {r["id"] for r in rows(d, "categories")}
+
+    def valid(b):
+        if text(b, "nome") is None or text(b, "tipo") not in KINDS:
+            return False
+        if any(text(b, k) is not None and money(text(b, k)) is None for k in ("preco_custo", "preco_venda")):
+            return False
+        return text(b, "categoria_id") is None or integer(text(b, "categoria_id"), 64) in cats
+    mapping = [("name", "nome", _same), ("description", "descricao", _same),
+               ("category_id", "categoria_id", lambda v: integer(v, 64)), ("kind", "tipo", _same),
+               ("min_qty", "quantidade_minima", integer), ("cost_price", "preco_custo", money),
+               ("sale_price", "preco_venda", money), ("unit", "unidade_medida", _same)]
+    return _apply_updates(d, "products", "products", mapping, True, valid)
+
+
+def update_outlets(d):
+    companies = {r["id"] for r in rows(d, "companies")}
+
+    def valid(b):
+        return (text(b, "nome") is not None and text(b, "empresa_id") is not None
+                and integer(text(b, "empresa_id"), 64) in companies)
+    mapping = [("name", "nome", _same), ("company_id", "empresa_id", lambda v: integer(v, 64)),
+               ("address", "endereco", _same)]
+    return _apply_updates(d, "outlets", "pos", mapping, False, valid)
+
+
+def update_companies(d):
+    mapping = [("name", "nome", _same), ("cnpj", "cnpj", _same), ("address", "endereco", _same),
+               ("phone", "telefone", _same), ("email", "email", _same)]
+    return _apply_updates(d, "companies", "companies", mapping, False, lambda b: text(b, "nome") is not None,
+                          unique=[("cnpj", False)])
+
+
+def update_admins(d):
+    mapping = [("full_name", "nome_completo", _same), ("email", "email", _same)]
+    return _apply_updates(d, "admins", "admins", mapping, False,
+                          lambda b: text(b, "nome_completo") is not None and text(b, "email") is not None,
+                          unique=[("email", True)])
+
+
+def update_categories(d):
+    mapping = [("name", "nome", _same), ("description", "descricao", _same)]
+    return _apply_updates(d, "categories", "categories", mapping, False, lambda b: text(b, "nome") is not None,
+                          empty_null=("descricao",))
+
+
+def soft_deletes(d):
+    segments = {"products": "products", "clients": "customers", "users": "staff", "categories": "categories",
+                "pos": "outlets", "companies": "companies", "admins": "admins"}
+    tables = {t: {r["id"]: r for r in rows(d, t)} for t in segments.values()}
+    out = {}
+    for r in requests(d, "DELETE", r"/api/[a-z]+/[0-9]+"):
+        seg, ident = r["path"].split("/")[2], int(r["path"].split("/")[3])
+        if seg not in segments:
+            continue
+        table = segments[seg]
+        row = tables[table].get(ident)
+        if row is None:
+            continue
+        if table in ("products", "customers", "staff") and (row["company_id"] is None
+                                                           or row["company_id"] != r["company_id"]):
+            continue
+        out.setdefault((table, ident), (row["active"], r["received_at"]))
+    return out
+
+
+def inserts(d, table, route, missing, references=(), unique=None):
+    existing = rows(d, table)
+    top = max(r["id"] for r in existing)
+    parents = {k: {r["id"] for r in rows(d, t)} for k, t in references}
+    held = {r[unique] for r in existing if unique and r[unique] is not None}
+    out = {}
+    for r in requests(d, "POST", route):
+        b = parse(r["body"])
+        if b is None:
+            reason = "bad_json"
+        elif missing(b):
+            reason = "missing_field"
+        elif any(integer(text(b, k), 64) not in ids for k, ids in parents.items()):
+            reason = "unknown_reference"
+        elif unique and text(b, unique) is not None and text(b, unique) in held:
+            reason = "duplicate_key"
+        else:
+            reason = None
+        if reason:
+            out[r["seq"]] = (False, reason, None)
+            continue
+        top += 1
+        if unique and text(b, unique) is not None:
+            held.add(text(b, unique))
+        out[r["seq"]] = (True, None, top)
+    return out
+
+
+def ingest_sales(d):
+    out = {}
+    for r in requests(d, "POST", "/api/sales"):
+        b = parse(r["body"])
+        if b is None:
+            continue
+        head = (integer(text(b, "cliente_id"), 64), integer(text(b, "usuario_id"), 64),
+                integer(text(b, "pdv_id"), 64), money(text(b, "desconto")), text(b, "forma_pagamento"),
+                text(b, "observacoes"))
+        items = get(b, "itens")
+        if not isinstance(items, list) or not items:
+            out[(r["seq"], None)] = head + (None, None, None, None)
+            continue
+        for i, it in enumerate(items, 1):
+            it = it if isinstance(it, dict) else {}
+            q, p = integer(text(it, "quantidade")), money(text(it, "preco_unitario"))
+            out[(r["seq"], i)] = head + (integer(text(it, "produto_id"), 64), q, p,
+                                         None if q is None or p is None else q * p)
+    return out

@@ -103,3 +103,50 @@ ODD = ["post_sales", "create_products", "insert_customers", "insert_companies",
 def test_runs_on_odd_tables(spark, name):
     odd = os.path.join(data_root(), "odd")
     getattr(jobs, name)(spark, odd).count()
+
+
+@pytest.mark.parametrize("table", ["products", "outlets", "companies", "admins", "categories"])
+def test_other_updates_match_sequential(spark, sf_dir, table):
+    want = getattr(brute, f"update_{table}")(sf_dir)
+    got = {r.id: r.asDict() for r in getattr(jobs, f"update_{table}")(spark, sf_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        assert got[k] == row, k
+
+
+def test_soft_deletes_match_sequential(spark, sf_dir):
+    got = {(r.table_name, r.id): (r.was_active, r.deleted_at) for r in jobs.soft_delete_rows(spark, sf_dir).collect()}
+    assert got == brute.soft_deletes(sf_dir)
+
+
+@pytest.mark.parametrize("table,route,missing,refs,unique", [
+    ("categories", "/api/categories", lambda b: not brute.text(b, "nome"), (), None),
+    ("companies", "/api/companies", lambda b: not brute.text(b, "nome"), (), "cnpj"),
+    ("outlets", "/api/pos", lambda b: any(brute.text(b, k) is None for k in ("nome", "empresa_id", "administrador_id")),
+     (("empresa_id", "companies"), ("administrador_id", "admins")), None),
+])
+def test_inserts_match_sequential(spark, sf_dir, table, route, missing, refs, unique):
+    id_col = {"categories": "category_id", "companies": "company_id", "outlets": "outlet_id"}[table]
+    got = {r.seq: (r.accepted, r.reject_reason, r[id_col]) for r in getattr(jobs, f"insert_{table}")(spark, sf_dir)
+           .collect()}
+    assert got == brute.inserts(sf_dir, table, route, missing, refs, unique)
+
+
+def test_ingest_sale_requests_matches_sequential(spark, sf_dir):
+    got = {(r.seq, r.line_no): (r.customer_id, r.user_id, r.outlet_id, r.discount, r.payment_method, r.notes,
+                                r.product_id, r.qty, r.unit_price, r.line_total)
+           for r in jobs.ingest_sale_requests(spark, sf_dir).collect()}
+    assert got == brute.ingest_sales(sf_dir)
+
+
+def test_numbering_is_gap_free_and_in_arrival_order(spark, sf_dir):
+    ids = [r.new_id for r in jobs.assign_ids(spark, sf_dir).orderBy("seq").collect()]
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    nos = [int(r.invoice_no) for r in jobs.assign_invoice_numbers(spark, sf_dir).orderBy("seq").collect()]
+    assert nos == list(range(nos[0], nos[0] + len(nos)))
+    codes = jobs.assign_product_codes(spark, sf_dir).orderBy("seq").collect()
+    by_company = {}
+    for r in codes:
+        by_company.setdefault(r.company_id, []).append(int(r.code))
+    for seq in by_company.values():
+        assert seq == list(range(seq[0], seq[0] + len(seq)))
