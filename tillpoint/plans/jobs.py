@@ -71,7 +71,7 @@ def dashboard(spark: SparkSession, tables_dir: str, as_of: str | None = None,
     board = reports.dashboard(*_load(spark, tables_dir, *_KPI_TABLES).values(), as_of=as_of, company_id=company_id)
     out = new_work_dir(spark, "dashboard")
     export.write_nested_json(board, out)
-    return board
+    return export.read_nested_json(spark, out, board.schema)
 
 
 def sales_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:

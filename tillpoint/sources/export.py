@@ -40,6 +40,11 @@ def write_nested_json(df: DataFrame, path: str, mode: str = "errorifexists") ->
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path))
 
 
+def read_nested_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON lines written by ``write_nested_json`` back with their original schema."""
+    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path)
+
+
 def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
     """Read written JSON lines back as text: (key, json)."""
     text = spark.read.text(path)

@@ -36,7 +36,8 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             out.append((company, day, 0, line_cents))
     elif len(header):
         h = header.iloc[0]
-        company, day = int(h["company_id"]), int(h["sale_day"])
+        company = int(h["company_id"])
+        day = None if pd.isna(h["sale_day"]) else int(h["sale_day"])
         out.append((company, day, 1, pending + line_cents - int(h["cents"])))
         has_header, pending = True, 0
     else:
@@ -44,7 +45,8 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     state.update((has_header, company, day, pending))
     if out:
         res = pd.DataFrame(out, columns=["company_id", "sale_day", "sales", "net_cents"])
-        res["sale_date"] = (_EPOCH + pd.to_timedelta(res["sale_day"], unit="D")).dt.date
+        res["sale_date"] = [None if d is None or pd.isna(d) else (_EPOCH + pd.Timedelta(days=int(d))).date()
+                            for d in res["sale_day"]]
         yield res[["company_id", "sale_date", "sales", "net_cents"]]
 
 
