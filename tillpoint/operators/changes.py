@@ -122,7 +122,10 @@ UPDATE_PARENTS = {("products", "category_id"): "categories", ("outlets", "compan
 
 
 def _same_sets(a: DataFrame, b: DataFrame) -> bool:
-    return a.select("seq").exceptAll(b.select("seq")).isEmpty() and b.select("seq").exceptAll(a.select("seq")).isEmpty()
+    """Whether two sets of requests hold the same seqs (one job: a full outer join on seq)."""
+    left = a.select("seq", F.lit(True).alias("_a"))
+    right = b.select("seq", F.lit(True).alias("_b"))
+    return left.join(right, "seq", "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
 def _fixpoint(candidates: DataFrame, refused_by: Callable[[DataFrame], DataFrame]) -> DataFrame:
