@@ -32,6 +32,7 @@ def test_matches_sql(spark, sf_dir, name, sql):
 
 
 def test_name_order_ignores_case_and_accents(spark):
+    # made-up categories for this test
     df = spark.createDataFrame(
         [(1, "Zinco", None, True, None), (2, "água", None, True, None), (3, "Banana", None, True, None),
          (4, "banana", None, True, None), (5, "Oculto", None, False, None)],
@@ -42,6 +43,7 @@ def test_name_order_ignores_case_and_accents(spark):
 def test_column_functions_edge_cases(spark):
     from pyspark.sql import functions as F
     from tillpoint.functions.columns import age_years, format_cpf, stock_level
+    # made-up taxpayer numbers and dates for this test
     rows = spark.createDataFrame(
         [("12345678901", "2000-02-29", "2001-02-28", 50, 50), ("123", "2000-02-29", "2001-03-01", 20, 10),
          (None, "2001-03-01", "2000-02-29", 0, None), ("123.456.789-01", "2024-12-31", "2024-12-31", 21, 10)],
