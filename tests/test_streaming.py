@@ -53,7 +53,7 @@ def test_stream_ledger_equals_batch_across_batches_and_restart(spark, small_dir)
     def run():
         q = ledger.start_ledger(stream_table(spark, "invoice_lines", sale_dir, 1),
                                 stream_table(spark, "purchase_lines", buy_dir, 1),
-                                t["products"], t["invoices"], t["purchase_orders"], f"{work}/sink", f"{work}/ck")
+                                t["products"], t["invoices"], t["purchase_orders"], f"{work}/out", f"{work}/ck")
         run_to_end(q)
 
     for k in range(len(sale_chunks)):
@@ -63,7 +63,7 @@ def test_stream_ledger_equals_batch_across_batches_and_restart(spark, small_dir)
             run()  # a stop after chunk 1 and a restart that picks up chunks 2 and 3
     batch = stock.stock_ledger(t["products"], t["invoices"], t["invoice_lines"], t["purchase_orders"],
                                t["purchase_lines"])
-    _same(spark.read.parquet(f"{work}/sink").select(*batch.columns), batch)
+    _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)
 
 
 def test_stream_daily_sales_with_lines_before_and_after_invoices(spark, small_dir):

@@ -433,9 +433,9 @@ def stream_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ledger_streaming.start_ledger(_stream(spark, tables_dir, "invoice_lines"),
                                       _stream(spark, tables_dir, "purchase_lines"),
                                       t["products"], t["invoices"], t["purchase_orders"],
-                                      f"{out}/movements", f"{out}/checkpoint")
+                                      f"{out}/ledger", f"{out}/checkpoint")
     run_to_end(q)
-    return spark.read.parquet(f"{out}/movements")
+    return ledger_streaming.streamed_movements(spark, f"{out}/ledger")
 
 
 def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

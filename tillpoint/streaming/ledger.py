@@ -1,63 +1,87 @@
-"""Streaming stock ledger: per-product balances kept as streaming state.
-
-Sale and purchase lines arrive as one stream. Each micro-batch is grouped
-by product; the state of a product is its balance and its movement count,
-and it never expires. Inside a micro-batch a product's lines are sorted by
-(created_at, purchases first, line id) and chained from the stored balance,
-or from products.stock_qty for a product's first movement. Given lines that
-arrive in that order, the appended movements equal the batch ledger however
-the stream is split into micro-batches and however often it is restarted
-from its checkpoint.
+"""Streaming stock ledger: balances carried across micro-batches as versioned state.
+
+Sale and purchase lines arrive as one stream. Each micro-batch is chained
+with the same distributed, bucketed running balance as the batch ledger, so
+a product on a tenth of all lines is still split over many tasks. The
+balance and movement count a product reached are the state: after batch N
+the products it touched are written under ``_state/balances/epoch=N``, and
+batch N reads the latest committed value of each of its products from the
+epochs before N (a product's balance never expires). Movements of batch N are
+written under ``movements/epoch=N`` with overwrite, then a commit mark, so a
+replayed batch rewrites the same rows. Given lines that arrive in ledger
+order, the movements equal the batch ledger however the stream is split into
+micro-batches and however often it is restarted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillpoint.operators.stock import line_movements
+from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, running_balance, with_header_user
 from tillpoint.schema import MOVEMENT_COLUMNS
 
-MOVEMENT_SCHEMA = ("ref_type string, line_id bigint, product_id bigint, movement_no bigint, movement_type string, "
-                   "qty int, qty_before bigint, qty_after bigint, reason string, ref_id bigint, user_id bigint, "
-                   "moved_at timestamp_ntz")
-STATE_SCHEMA = "balance long, moves long"
-
-
-def _chain(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["moved_at", "kind", "line_id"], kind="mergesort", na_position="first")
-    if state.exists:
-        balance, moves = state.get
-    else:
-        balance, moves = int(pdf["opening"].iloc[0]), 0
-    after = balance + pdf["delta"].astype("int64").cumsum()
-    pdf["qty_after"] = after
-    pdf["qty_before"] = after - pdf["delta"].astype("int64")
-    pdf["movement_no"] = moves + pd.RangeIndex(1, len(pdf) + 1)
-    state.update((int(after.iloc[-1]), int(moves + len(pdf))))
-    yield pdf[MOVEMENT_COLUMNS]
-
-
-def ledger_stream(sale_lines: DataFrame, purchase_lines: DataFrame, products: DataFrame, invoices: DataFrame,
-                  purchase_orders: DataFrame) -> DataFrame:
-    """Streaming movements from streaming line inputs and static products and headers."""
-    moves = line_movements(invoices, sale_lines, purchase_orders, purchase_lines)
-    opening = products.select(F.col("id").alias("product_id"), F.col("stock_qty").cast("bigint").alias("opening"))
-    moves = moves.join(opening, "product_id")
-    return moves.groupBy("product_id").applyInPandasWithState(
-        _chain, MOVEMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+class LedgerBatches:
+    """The ``foreachBatch`` function of the ledger stream."""
+
+    def __init__(self, products: DataFrame, invoices: DataFrame, purchase_orders: DataFrame, out: str,
+                 bucket_hours: int = 1):
+        self.products = products
+        self.invoices = invoices
+        self.purchase_orders = purchase_orders
+        self.out = out.rstrip("/")
+        self.bucket_hours = bucket_hours
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        marks = _read(spark, f"{self.out}/_commits")
+        if marks is not None and not marks.where(F.col("epoch") == epoch).isEmpty():
+            return
+        opening = self.products.select(F.col("id").alias("product_id"), F.col("stock_qty").alias("opening"),
+                                       F.lit(0).cast("bigint").alias("opening_moves"))
+        state = _read(spark, f"{self.out}/_state/balances")
+        if state is not None and marks is not None:
+            done = marks.where(F.col("epoch") < epoch).select("epoch")
+            latest = (state.join(done, "epoch", "left_semi").groupBy("product_id")
+                      .agg(F.max_by(F.struct("balance", "moves"), "epoch").alias("_s")))
+            opening = (opening.join(latest, "product_id", "left")
+                       .select("product_id", F.coalesce("_s.balance", "opening").alias("opening"),
+                               F.coalesce("_s.moves", "opening_moves").alias("opening_moves")))
+        touched = batch.select("product_id").distinct()
+        opening = opening.join(touched, "product_id", "left_semi")
+        moves = batch.withColumn("_bucket", hour_bucket("moved_at", self.bucket_hours))
+        chained = running_balance(moves, opening, LEDGER_ORDER)
+        sales = with_header_user(chained.where(F.col("kind") == 1), self.invoices)
+        buys = with_header_user(chained.where(F.col("kind") == 0), self.purchase_orders)
+        movements = buys.unionByName(sales).select(*MOVEMENT_COLUMNS)
+        movements.write.mode("overwrite").parquet(f"{self.out}/movements/epoch={epoch}")
+        written = spark.read.parquet(f"{self.out}/movements/epoch={epoch}")
+        (written.groupBy("product_id")
+         .agg(F.max_by("qty_after", "movement_no").alias("balance"), F.max("movement_no").alias("moves"))
+         .write.mode("overwrite").parquet(f"{self.out}/_state/balances/epoch={epoch}"))
+        spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{self.out}/_commits")
 
 
 def start_ledger(sale_lines: DataFrame, purchase_lines: DataFrame, products: DataFrame, invoices: DataFrame,
-                 purchase_orders: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Start the ledger stream, appending movements to Parquet at ``sink``."""
-    stream = ledger_stream(sale_lines, purchase_lines, products, invoices, purchase_orders)
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+                 purchase_orders: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Start the ledger stream; movements land under ``out/movements``."""
+    lines = line_movements(None, sale_lines, None, purchase_lines)
+    writer = (lines.writeStream.foreachBatch(LedgerBatches(products, invoices, purchase_orders, out))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return writer.start()
+
+
+def streamed_movements(spark: SparkSession, out: str) -> DataFrame:
+    """All movements of committed micro-batches."""
+    return spark.read.parquet(f"{out.rstrip('/')}/movements").drop("epoch")
