@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import as_total, date_literal, is_low_stock, ts_literal
 from tillpoint.schema import TOTAL
+from tillpoint.session import materialize as write_once
 
 DEFAULT_AS_OF = "2024-12-31 12:00:00"
 WINDOW_DAYS = 30
@@ -255,7 +256,7 @@ WHERE rnk <= 5
 
 
 def recent_sales(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFrame, customers: DataFrame,
-                 k: int = 5, company_id: int | None = None) -> DataFrame:
+                 k: int = 5, company_id: int | None = None, materialize: bool = True) -> DataFrame:
     """Per company, the k newest sales (any age or status) with net total and customer name.
 
     Candidates need a known outlet and customer. The top k is taken before
@@ -270,6 +271,10 @@ def recent_sales(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFra
             .join(cust_ids, "customer_id", "left_semi"))
     w = Window.partitionBy("company_id").orderBy(F.col("sold_at").desc(), F.col("id").desc())
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    if materialize:
+        # The top k (k rows per company) is read twice below; writing it once
+        # keeps the full scan of the invoices to a single pass.
+        top = write_once(top, "recent-sales")
     names = customers.select(F.col("id").alias("customer_id"), F.col("full_name").alias("customer_name"))
     top = with_net_total(top, invoice_lines).join(names, "customer_id")
     return top.select("company_id", F.col("rank").cast("int"), F.col("id").alias("sale_id"), "invoice_no",
