@@ -117,8 +117,11 @@ CHECK_UNIQUE_SQL = _check_unique_sql()
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null references without a parent row, over every declared foreign key.
 
-    An inactive parent is a valid parent. Each key is an anti join of the
-    child's non-null references against the parent's ids.
+    An inactive parent is a valid parent. Per key, the distinct referenced
+    values are found first (aggregated map-side), the ones without a parent
+    are isolated by an anti join, and only then are the violating rows picked
+    out by a semi join against that small set, so child rows are never
+    shuffled by a hot reference such as a best-selling product.
     """
     parts = []
     for name in STORED_TABLES:
@@ -127,9 +130,10 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         for fk in TABLES[name].foreign:
             if fk.parent not in tables:
                 continue
-            parent = tables[fk.parent].select(F.col("id").alias("_pid"))
+            parent = tables[fk.parent].select(F.col("id").alias(fk.column))
             child = tables[name].where(F.col(fk.column).isNotNull()).select("id", fk.column)
-            parts.append(child.join(parent, F.col(fk.column) == F.col("_pid"), "left_anti")
+            missing = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
+            parts.append(child.join(missing, fk.column, "left_semi")
                          .select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                  F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("missing_id")))
     return _union(parts)
