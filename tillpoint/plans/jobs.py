@@ -227,8 +227,11 @@ def assign_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Requests, sales and products --------------------------------------------------------------
 
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    classified, _ = rq.parse_requests(_load(spark, tables_dir, "api_requests")["api_requests"])
-    return classified
+    """Classify the request log; requests whose body does not parse are written to a quarantine table."""
+    classified, quarantine = rq.parse_requests(_load(spark, tables_dir, "api_requests")["api_requests"])
+    out = new_work_dir(spark, "parse_requests")
+    publish({"requests": classified, "quarantine": quarantine}, out)
+    return spark.read.parquet(f"{out}/requests")
 
 
 def ingest_sale_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

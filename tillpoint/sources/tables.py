@@ -38,9 +38,6 @@ def load_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet",
                 problems.append(f"column {name} is {found[name].simpleString()}, expected {dtype.simpleString()}")
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-        # Types are now known to equal the declaration, so the reader that
-        # inferred them serves the scan; only declared columns are read.
-        return raw.select(*spec.column_names)
     reader = spark.read.schema(spec.schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
