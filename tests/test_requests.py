@@ -150,3 +150,24 @@ def test_numbering_is_gap_free_and_in_arrival_order(spark, sf_dir):
         by_company.setdefault(r.company_id, []).append(int(r.code))
     for seq in by_company.values():
         assert seq == list(range(seq[0], seq[0] + len(seq)))
+
+
+def test_session_records_follow_resolved_user_logins(spark, sf_dir):
+    import datetime as dt
+    sessions = jobs.session_records(spark, sf_dir).collect()
+    users = {r.seq: r.account_id for r in jobs.resolve_logins(spark, sf_dir).collect() if r.role == "user"}
+    assert {r.seq: r.user_id for r in sessions} == users
+    assert all(r.expires_at - r.login_at == dt.timedelta(hours=8) for r in sessions)
+    assert all(r.user_agent is not None and r.active for r in sessions)
+    assert len({r.token for r in sessions}) == len(sessions)
+
+
+def test_opening_movements_start_each_created_product(spark, sf_dir):
+    moves = {r.product_id: r for r in jobs.opening_movements(spark, sf_dir).collect()}
+    want = {v[2]: v for v in brute.create_products(sf_dir, 4).values() if v[0]}
+    assert moves.keys() == want.keys()
+    for pid, m in moves.items():
+        assert m.code == want[pid][3]
+        assert (m.movement_type, m.qty_before, m.qty_after, m.reason, m.user_id) == (
+            "Entrada", 0, m.qty, "Cadastro inicial do produto", 1)
+        assert m.ref_id is None and m.ref_type is None
