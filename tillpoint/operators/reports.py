@@ -265,10 +265,15 @@ def recent_sales(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFra
     outs = outlets.select(F.col("id").alias("outlet_id"), "company_id")
     if company_id is not None:
         outs = outs.where(F.col("company_id") == company_id)
+    # Customer ids that no customer row holds are few; dropping them through that
+    # small set keeps the invoices from being shuffled by a hot customer.
     cust_ids = customers.select(F.col("id").alias("customer_id"))
+    unknown = (invoices.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+               .join(cust_ids, "customer_id", "left_anti"))
     cand = (invoices.select("id", "invoice_no", "customer_id", "outlet_id", "sold_at", "discount")
+            .where(F.col("customer_id").isNotNull())
             .join(outs, "outlet_id")
-            .join(cust_ids, "customer_id", "left_semi"))
+            .join(unknown, "customer_id", "left_anti"))
     w = Window.partitionBy("company_id").orderBy(F.col("sold_at").desc(), F.col("id").desc())
     top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     if materialize:
