@@ -87,3 +87,10 @@ def test_load_refuses_wrong_types(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id int, name string").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="categories.parquet"):
         load_table(spark, "categories", path)
+
+
+def test_load_refuses_missing_columns(spark, tmp_path):
+    path = str(tmp_path / "companies.parquet")
+    spark.createDataFrame([(1, "x", "extra")], "id long, name string, note string").write.parquet(path)
+    with pytest.raises(SchemaMismatch, match="companies.parquet: missing column cnpj"):
+        load_table(spark, "companies", path)
