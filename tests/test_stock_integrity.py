@@ -66,3 +66,20 @@ def test_ledger_bucketing_does_not_change_the_result(spark, sf_dir):
     hourly = stock.stock_ledger(*t.values(), bucket_hours=1)
     yearly = stock.stock_ledger(*t.values(), bucket_hours=24 * 366)
     assert hourly.exceptAll(yearly).count() == 0 and yearly.exceptAll(hourly).count() == 0
+
+
+def test_column_rules_on_built_rows(spark):
+    from tillpoint.operators.integrity import check_columns_of
+    from tillpoint.schema import TABLES
+    spec = TABLES["customers"]
+    # made-up customers: a state of two accented letters is 2 characters (4 bytes) and passes;
+    # a lower-case customer type is outside the allowed values; a missing name is required
+    rows = [
+        {"id": 1, "full_name": "Ana", "state": "ÁÊ", "customer_type": "Pessoa Física"},
+        {"id": 2, "full_name": None, "state": "SPX", "customer_type": "pessoa física"},
+        {"id": 3, "full_name": "x" * 256, "cpf": "123.456.789-012"},
+    ]
+    df = spark.createDataFrame([tuple(r.get(c) for c in spec.column_names) for r in rows], spec.schema)
+    got = sorted((r.row_id, r.column_name, r.rule) for r in check_columns_of("customers", df).collect())
+    assert got == [(2, "customer_type", "enum"), (2, "full_name", "required"), (2, "state", "length"),
+                   (3, "cpf", "length"), (3, "full_name", "length")]
