@@ -83,3 +83,17 @@ def test_column_rules_on_built_rows(spark):
     got = sorted((r.row_id, r.column_name, r.rule) for r in check_columns_of("customers", df).collect())
     assert got == [(2, "customer_type", "enum"), (2, "full_name", "required"), (2, "state", "length"),
                    (3, "cpf", "length"), (3, "full_name", "length")]
+
+
+def test_unique_keys_on_built_rows(spark):
+    from tillpoint.operators.integrity import check_unique_key
+    # made-up staff emails and product codes for this test
+    staff = spark.createDataFrame([(5, "José@Loja.com"), (2, "jose@loja.com"), (9, " jose@loja.com"),
+                                   (3, None), (4, None)], "id long, email string")
+    got = sorted((r.row_id, r.kept_id) for r in check_unique_key("staff", staff, ("email",), True).collect())
+    assert got == [(5, 2)]
+    products = spark.createDataFrame([(1, 1, "0001"), (2, 1, "0001"), (3, 2, "0001"), (4, None, "0001"),
+                                      (5, None, "0001")], "id long, company_id long, code string")
+    got = sorted((r.row_id, r.kept_id, r.key_name) for r in
+                 check_unique_key("products", products, ("company_id", "code"), False).collect())
+    assert got == [(2, 1, "company_id,code")]
