@@ -142,3 +142,17 @@ def test_low_stock_after_the_activity(shop):
                                                       shop["purchase_lines"]), "id")
     after = after.withColumn("stock_qty", F.col("closing_qty").cast("int")).select(*shop["products"].columns)
     assert [r.id for r in catalog.low_stock(after, shop["categories"]).collect()] == [1]
+
+
+def test_sale_totals_edge_cases(spark):
+    d = Decimal
+    inv = table(spark, "invoices", [{"id": 1, "discount": d("5.00")}, {"id": 2, "discount": None},
+                                    {"id": 3, "discount": d("1.00")}])
+    lines = table(spark, "invoice_lines", [
+        {"id": 1, "sale_id": 1, "line_total": d("100.00"), "line_discount": d("10.00")},
+        {"id": 2, "sale_id": 1, "line_total": d("50.00"), "line_discount": d("0.00")},
+        {"id": 3, "sale_id": 2, "line_total": d("20.00"), "line_discount": None},
+        {"id": 4, "sale_id": 2, "line_total": d("30.00"), "line_discount": d("0.00")},
+        {"id": 5, "sale_id": 9, "line_total": d("99.00"), "line_discount": d("0.00")}])
+    got = {r.sale_id: (r.line_count, r.gross_total, r.net_total) for r in reports.sale_totals(inv, lines).collect()}
+    assert got == {1: (2, d("140.00"), d("135.00")), 2: (2, d("30.00"), d("30.00")), 3: (0, d("0.00"), d("-1.00"))}
