@@ -156,3 +156,16 @@ def test_sale_totals_edge_cases(spark):
         {"id": 5, "sale_id": 9, "line_total": d("99.00"), "line_discount": d("0.00")}])
     got = {r.sale_id: (r.line_count, r.gross_total, r.net_total) for r in reports.sale_totals(inv, lines).collect()}
     assert got == {1: (2, d("140.00"), d("135.00")), 2: (2, d("30.00"), d("30.00")), 3: (0, d("0.00"), d("-1.00"))}
+
+
+@pytest.mark.parametrize("prefix_only,expected", [(False, {1: "0013", 2: "12346", 3: "0001"}),
+                                                  (True, {1: "0013", 2: "1235", 3: "0001"})])
+def test_product_codes_from_codes_with_letters(spark, prefix_only, expected):
+    # made-up product codes for this test
+    products = table(spark, "products", [
+        {"id": 1, "company_id": 1, "code": "12AB"}, {"id": 2, "company_id": 1, "code": "PROMO-123"},
+        {"id": 3, "company_id": 2, "code": "12345"}, {"id": 4, "company_id": 2, "code": " 7"},
+        {"id": 5, "company_id": None, "code": "9999"}])
+    batch = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "seq long, company_id long")
+    got = {r.seq: r.code for r in numbering.assign_product_codes(batch, products, prefix_only=prefix_only).collect()}
+    assert got == expected
