@@ -94,3 +94,10 @@ def test_load_refuses_missing_columns(spark, tmp_path):
     spark.createDataFrame([(1, "x", "extra")], "id long, name string, note string").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="companies.parquet: missing column cnpj"):
         load_table(spark, "companies", path)
+
+
+def test_cpf_length_counts_bytes(spark):
+    from tillpoint.functions.columns import format_cpf
+    # made-up values: 10 characters in 11 bytes, and 11 characters in 12 bytes
+    df = spark.createDataFrame([("123456789é",), ("1234567890é",)], "cpf string")
+    assert [r.f for r in df.select(format_cpf("cpf").alias("f")).collect()] == ["123.456.789-é", "1234567890é"]
