@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontaminate, quality
+from tillpoint.llm import decontaminate, mixing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,23 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "longest")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, _table(spark, tables_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with its sources evened out, as copies of documents in random order."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
