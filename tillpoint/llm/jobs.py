@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontaminate, mixing, quality, simhash, toxicity
+from tillpoint.llm import decontaminate, mixing, pii, quality, simhash, toxicity, warc
+from tillpoint.session import materialize, new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,38 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with its sources evened out, as copies of documents in random order."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that reveal it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs)
+
+    def joined(spans):
+        """kind:start:end of all spans, by start and then kind."""
+        order = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), F.array_position(F.lit([*pii.KINDS, pii.TERM]), s["kind"]).alias("rank"),
+            s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.array_join(F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    terms = F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(pii.TERM).alias("kind")))
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(joined(F.col("entities")), 256).alias("base_sha256"),
+                        joined(F.concat("entities", terms)).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and report each capture's payload."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    captures = materialize(warc.assemble_captures(warc.read_archives(spark, path, keep_blocks=False)), "captures")
+
+    def page_id(metadata):
+        found = F.regexp_extract(metadata[0]["block"].cast("string"), "page_id: (-?[0-9]+)", 1)
+        return F.when(found != "", found).cast("long")
+
+    rows = warc.resolve_revisits(captures)
+    return rows.select(page_id(F.col("metadata")).alias("page_id"), "payload_bytes", "payload_digest",
+                       F.col("type").alias("record_type"), page_id(F.col("origin.metadata")).alias("refers_to"))

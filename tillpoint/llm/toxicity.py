@@ -5,6 +5,7 @@ apart) is restored by the noisy channel: a lattice of what each character may
 stand for is decoded with the Viterbi algorithm under a character language model
 counted over the corpus. The restored text is then scored with word
 probabilities learned from labelled documents.
+Inflected forms are recognised by how they begin.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 DISGUISE_COST = 1.0
-MIN_TEXTS = 4
+MIN_TEXTS = 4     # labelled texts that hold a mark
+MIN_RATE = 0.8    # share of them that are toxic
 BEST = 8  # paths kept at every step of the decoder
 
 # Letters are 1-26, everything between words is 0, bytes outside ASCII are 27.
@@ -71,6 +73,19 @@ def language_model(counts: DataFrame) -> np.ndarray:
     return np.log((three + 20 * two) / (three.sum(2)[:, :, None] + 20))
 
 
+def word_marks(word: bytes) -> list[bytes]:
+    """What a word is recognised by: itself, and its first 4 to 7 bytes for its inflected forms."""
+    return [word + b" ", *(word[:k] for k in range(4, min(len(word), 7) + 1))]
+
+
+def _family(text: Column) -> Column:
+    """Equal for nearly all copies of a text with small changes: its smallest hash of four words."""
+    run = F.transform(F.split(F.lower(text), "\\s+"), lambda w: F.xxhash64(w))
+    for length in (1, 2):
+        run = F.zip_with(run, F.slice(run, length + 1, F.greatest(F.lit(1), F.size(run))), lambda a, b: F.xxhash64(a, b))
+    return F.array_min(run)
+
+
 class Restorer:
     """Decodes disguised words; results are remembered for the life of a task."""
 
@@ -109,12 +124,12 @@ class Restorer:
 
 def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_labelled: int = 20_000,
                 max_words: int = 5_000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> dict[bytes, float]:
-    """Words that mark toxic texts, with the share of texts holding them that are toxic.
+    """Marks (see ``word_marks``) of toxic texts, with the share of texts holding them that are toxic.
 
     At most about ``max_labelled`` labelled rows are used, chosen by a hash of
-    their id, and equal texts count once. A word is taken if it is far commoner in toxic
-    texts than chance allows for as many words as there are. Rows with a null
-    label or id teach nothing; without labels of both kinds no word is learned.
+    their id, and copies of a text, near ones too, count once. A mark is taken if it is far commoner in toxic
+    texts than chance allows for as many marks as there are. Rows with a null
+    label or id teach nothing; without labels of both kinds nothing is learned.
     """
     rated = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_toxic"))
@@ -123,7 +138,7 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_label
     chosen = rated.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("text")).where("text is not null")
     rows = rows.join(F.broadcast(chosen), F.col("_key") == F.col("_id")).groupBy(
-        F.xxhash64("text").alias("same")).agg(F.any_value("text").alias("text"), F.max("_toxic").alias("toxic"))
+        _family(F.col("text")).alias("family")).agg(F.any_value("text").alias("text"), F.max("_toxic").alias("toxic"))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(model, ()).text
@@ -133,8 +148,9 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_label
             for raw, toxic in zip(texts_as_bytes(piece.column("text")), piece.column("toxic").to_pylist(), strict=True):
                 texts[toxic] += 1
                 # Both readings: what is written, and what it may hide.
-                for word in {*raw.translate(_LETTERS).split(), *restore(raw).translate(_LETTERS).split()}:
-                    counts[word][toxic] += 1
+                words = {*raw.translate(_LETTERS).split(), *restore(raw).translate(_LETTERS).split()}
+                for mark in {mark for word in words for mark in word_marks(word)}:
+                    counts[mark][toxic] += 1
         counts[b""] = texts
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.binary()), *(pa.array([c[k] for c in counts.values()], pa.int64()) for k in (0, 1))],
@@ -154,7 +170,7 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_label
             F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - prior))).otherwise(0.0)
         # A word in fewer texts cannot pass, so it is not among those that chance has a go at.
         tried = counts.where(both >= MIN_TEXTS).count()
-        marked = counts.where((F.octet_length("word") > 0) & (F.col("toxic") > 0) & (rate > 0.5) & (both >= MIN_TEXTS))
+        marked = counts.where((F.octet_length("word") > 0) & (F.col("toxic") > 0) & (rate > MIN_RATE) & (both >= MIN_TEXTS))
         marked = marked.where(gain > math.log(max(tried, 2)))
         top = marked.orderBy(F.desc(gain), "word").limit(max_words).collect()
     finally:
@@ -167,7 +183,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     """All columns of ``docs`` and ``toxicity``, from 0 to 1.
 
     ``learn_from`` selects the label rows to learn from. The score is the
-    probability that at least one marking word of the restored text is meant as it
+    probability that at least one marked word of the restored text is meant as it
     was in the labelled texts. Null and empty texts, and all texts where nothing
     could be learned, get 0.01. A column already called ``toxicity`` is replaced.
     """
@@ -178,12 +194,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value
-        restore = Restorer(model, words).text
+        restore = Restorer(model, {m[:-1] for m in words if m.endswith(b" ")}).text
+        doubt: dict[bytes, float] = {}
         for piece in slices(batches, text):
             scores = []
+            if len(doubt) > 1_000_000:
+                doubt.clear()
             for raw in texts_as_bytes(piece.column(text)):
-                found = words.keys() & {*restore(raw).translate(_LETTERS).split(), *raw.translate(_LETTERS).split()}
-                scores.append(1 - 0.99 * math.prod(1 - words[w] for w in sorted(found)))
+                plain, restored = raw.translate(_LETTERS), restore(raw).translate(_LETTERS)
+                found = {*plain.split(), *restored.split()} if restored != plain else set(plain.split())
+                for word in found - doubt.keys():
+                    doubt[word] = 1 - max((words.get(m, 0.0) for m in word_marks(word)), default=0.0)
+                scores.append(1 - 0.99 * math.prod(sorted(x for x in map(doubt.get, found) if x < 1)))
             yield with_columns(piece, toxicity=pa.array(scores, pa.float64()))
 
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema.fields)
