@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontaminate, mixing, pii, quality, simhash, toxicity, warc
+from tillpoint.llm import decontaminate, lines, mixing, pii, quality, simhash, toxicity, warc
 from tillpoint.session import materialize, new_work_dir
 
 
@@ -84,3 +84,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = warc.resolve_revisits(captures)
     return rows.select(page_id(F.col("metadata")).alias("page_id"), "payload_bytes", "payload_digest",
                        F.col("type").alias("record_type"), page_id(F.col("origin.metadata")).alias("refers_to"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without lines that, but for a few edits, stand elsewhere before."""
+    return lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
