@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.session import materialize
+
 PIECE = 32.0  # a larger mean is drawn as a sum of Poisson draws, so that exp(-mean) stays a normal number
 
 
@@ -62,7 +64,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     that is already called ``copy`` is replaced.
     """
     kept = docs.drop("copy")
-    rates = repetition_rates(kept, weights, smoothing, source, text).select(
+    # Written first: its size is then known, and with few sources the texts need not be shuffled to join it.
+    rates = materialize(repetition_rates(kept, weights, smoothing, source, text), "rates").select(
         F.col("source").alias("_source"), F.col("pieces").alias("_pieces"), F.col("below").alias("_below"))
     rows = kept.join(rates, F.col(source).eqNullSafe(F.col("_source")), "left")
     count = F.aggregate(F.sequence(F.lit(1), F.col("_pieces")), F.lit(0), lambda n, piece: n + F.size(F.filter(
