@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontaminate, lines, mixing, pii, quality, simhash, toxicity, warc
+from tillpoint.llm import decontaminate, lines, mixing, passages, pii, quality, simhash, toxicity, warc
 from tillpoint.session import materialize, new_work_dir
 
 
@@ -89,3 +89,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without lines that, but for a few edits, stand elsewhere before."""
     return lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that stand, with small changes, in two documents."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))

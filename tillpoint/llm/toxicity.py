@@ -40,7 +40,7 @@ _DISGUISED = re.compile(
     rb"(?<![a-z0-9])[a-z](?:[ ._*-][a-z]){3,}(?![a-z0-9])"          # letters set apart
     rb"|(?<![^\s\"'(,;:])[$@!|+(]?[a-z0-9]*[a-z][0-9@$!|+(]+[a-z][a-z0-9@$!|+(]*"   # signs inside a word
     rb"|(?<![^\s\"'(,;:])[0-9@$!|+(]{1,3}[a-z][a-z0-9@$!|+(]*"      # signs at its start
-    rb"|(?<![a-z])[a-z]*([a-z])\1\1[a-z]*"                         # stretched letters
+    rb"|(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*"                        # stretched letters
 )
 
 
@@ -86,6 +86,30 @@ def _family(text: Column) -> Column:
     return F.array_min(run)
 
 
+# 1: a letter, 2: a sign that may stand for one, 0: anything else.
+_SHAPES = bytes(1 if 97 <= (c | 32) <= 122 and c < 128 else 2 if chr(c) in STANDS_FOR else 0 for c in range(256))
+
+
+def may_hide_words(texts: list[bytes]) -> np.ndarray:
+    """Whether each text has a sign before a letter, a letter three times in a row, or letters set apart.
+
+    A quick look at all texts at once; only the ones found are searched for disguised words.
+    """
+    joined = b"    ".join([*texts, b"    "]).lower()
+    text = np.frombuffer(joined, np.uint8)
+    shape = np.frombuffer(joined.translate(_SHAPES), np.uint8)
+    letter = shape == 1
+    found = np.zeros(len(text), bool)
+    found[:-1] = (shape[:-1] == 2) & letter[1:]
+    found[:-2] |= letter[:-2] & (text[:-2] == text[1:-1]) & (text[:-2] == text[2:])
+    alone = letter[:-1] & ~letter[1:]
+    alone[1:] &= ~letter[:-2]
+    found[:-5] |= alone[:-4] & alone[2:-2] & alone[4:]
+    ends = np.cumsum([len(t) + 4 for t in texts])
+    count = np.concatenate([[0], np.cumsum(found)])
+    return count[ends] > count[ends - [len(t) + 4 for t in texts]]
+
+
 class Restorer:
     """Decodes disguised words; results are remembered for the life of a task."""
 
@@ -93,9 +117,13 @@ class Restorer:
         self.model, self.known = model.tolist(), frozenset(known)
         self.word = functools.lru_cache(200_000)(self._word)
 
-    def text(self, raw: bytes) -> bytes:
-        """The text in lower case with disguised words restored."""
-        return _DISGUISED.sub(lambda m: self.word(m[0]), raw.lower())
+    def words(self, texts: list[bytes]) -> Iterator[set[bytes]]:
+        """The words of each text, both as written and with disguised ones restored."""
+        for raw, hides in zip(texts, may_hide_words(texts) if texts else [], strict=True):
+            words = {*raw.translate(_LETTERS).split()}
+            if hides:
+                words.update(_DISGUISED.sub(lambda m: self.word(m[0]), raw.lower()).translate(_LETTERS).split())
+            yield words
 
     def _word(self, raw: bytes) -> bytes:
         seen = raw.translate(None, b" ._*-").decode("ascii")
@@ -141,14 +169,12 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_label
         _family(F.col("text")).alias("family")).agg(F.any_value("text").alias("text"), F.max("_toxic").alias("toxic"))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(model, ()).text
+        restore = Restorer(model, ()).words
         counts: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
         texts = [0, 0]
         for piece in slices(batches, "text"):
-            for raw, toxic in zip(texts_as_bytes(piece.column("text")), piece.column("toxic").to_pylist(), strict=True):
+            for words, toxic in zip(restore(texts_as_bytes(piece.column("text"))), piece.column("toxic").to_pylist(), strict=True):
                 texts[toxic] += 1
-                # Both readings: what is written, and what it may hide.
-                words = {*raw.translate(_LETTERS).split(), *restore(raw).translate(_LETTERS).split()}
                 for mark in {mark for word in words for mark in word_marks(word)}:
                     counts[mark][toxic] += 1
         counts[b""] = texts
@@ -194,15 +220,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value
-        restore = Restorer(model, {m[:-1] for m in words if m.endswith(b" ")}).text
+        restore = Restorer(model, {m[:-1] for m in words if m.endswith(b" ")}).words
         doubt: dict[bytes, float] = {}
         for piece in slices(batches, text):
             scores = []
             if len(doubt) > 1_000_000:
                 doubt.clear()
-            for raw in texts_as_bytes(piece.column(text)):
-                plain, restored = raw.translate(_LETTERS), restore(raw).translate(_LETTERS)
-                found = {*plain.split(), *restored.split()} if restored != plain else set(plain.split())
+            for found in restore(texts_as_bytes(piece.column(text))):
                 for word in found - doubt.keys():
                     doubt[word] = 1 - max((words.get(m, 0.0) for m in word_marks(word)), default=0.0)
                 scores.append(1 - 0.99 * math.prod(sorted(x for x in map(doubt.get, found) if x < 1)))
