@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.batches import slices, texts_as_bytes, with_columns
 from tillpoint.llm.graph import connected_components
+from tillpoint.llm.groups import tile_groups, tiles
 from tillpoint.session import materialize
 
-TILE = 4096
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 16, np.uint64)
 
 
@@ -108,46 +108,23 @@ def link_fingerprints(prints: DataFrame, max_bits: int, blocks: int = 7) -> Data
 
     ``prints`` has distinct values in ``fingerprint``. Not every linked pair is
     listed, but every two linked fingerprints are connected by the rows returned.
-    A group larger than TILE is cut into tiles that are compared two by two, so
-    no task holds a whole group.
+    Large groups are compared in tiles, so no task holds a whole group.
     """
     keyed = prints.select("fingerprint", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)).alias("bits"))
+        F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
         for i, m in enumerate(block_masks(max_bits, blocks))])).alias("key"))
-    keyed = keyed.select("fingerprint", F.xxhash64("key.part", "key.bits").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(shared, "fingerprint-groups")
-    members = keyed.join(shared, "key")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("fingerprint"), tiles.cast("long")).cast("int")
-    members = members.withColumns({"tiles": tiles, "own": own}).select(
-        "key", "own", "fingerprint", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    members = members.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-                             "own", "fingerprint")
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, own, values in _groups(batches):
-            parts = [values[own == k] for k in np.unique(own)]
-            found = _forest(parts[0], parts[-1], max_bits)
+        for tile in tiles(batches):
+            part, values = tile.column("part").to_numpy(), tile.column("fingerprint").to_numpy().view(np.uint64)
+            sides = [values[part == k] for k in np.unique(part)]
+            found = _forest(sides[0], sides[-1], max_bits)
             if found:
                 ends = np.array(found, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(each, "a bigint, b bigint")
-
-
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The rows of each tile, from batches sorted by tile."""
-    rest = np.zeros((3, 0), np.int64)
-    for batch in batches:
-        rows = np.stack([batch.column(n).to_numpy().astype(np.int64) for n in ("tile", "own", "fingerprint")])
-        rows = np.concatenate([rest, rows], axis=1)
-        cuts = np.flatnonzero(np.diff(rows[0])) + 1
-        for part in np.split(rows[:, : cuts[-1]], cuts[:-1], axis=1) if len(cuts) else []:
-            yield part[0, 0], part[1], part[2].view(np.uint64)
-        rest = rows[:, cuts[-1] :] if len(cuts) else rows
-    if rest.shape[1]:
-        yield rest[0, 0], rest[1], np.ascontiguousarray(rest[2]).view(np.uint64)
+    members = tile_groups(keyed, "key", "fingerprint").select("tile", "part", "fingerprint")
+    return members.mapInArrow(each, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
