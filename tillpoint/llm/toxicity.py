@@ -227,7 +227,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
             if len(doubt) > 1_000_000:
                 doubt.clear()
             for found in restore(texts_as_bytes(piece.column(text))):
-                for word in found - doubt.keys():
+                for word in [w for w in found if w not in doubt]:
                     doubt[word] = 1 - max((words.get(m, 0.0) for m in word_marks(word)), default=0.0)
                 scores.append(1 - 0.99 * math.prod(sorted(x for x in map(doubt.get, found) if x < 1)))
             yield with_columns(piece, toxicity=pa.array(scores, pa.float64()))
