@@ -303,7 +303,7 @@ def resolve_logins(d):
                 acct = next((a for a in admins if fold(a["email"]) == fold(email)), None)
                 role = "admin" if acct else None
         body_company = integer(text(b, "company_id"), 64) if b is not None else None
-        override = body_company is not None and body_company != 0
+        override = acct is not None and body_company is not None and body_company != 0
         company = body_company if override else (acct["company_id"] if acct else None)
         out[r["seq"]] = (email, acct["id"] if acct else None, role, company, override)
     return out

@@ -32,9 +32,9 @@ def test_dashboard_lists_follow_the_top_k_reports(spark, sf_dir):
     assert board.keys() == kpis.keys()
     for cid, row in board.items():
         assert row.total_sales == kpis[cid].total_sales and row.sales_revenue == kpis[cid].sales_revenue
-        assert [x.id for x in row.low_stock] == [r.id for r in sorted(low, key=lambda r: r.rank) if r.company_id == cid]
-        assert [x.invoice_no for x in row.recent] == [
-            r.invoice_no for r in sorted(recent, key=lambda r: r.rank) if r.company_id == cid]
+        for listed, report in ((row.low_stock, low), (row.recent, recent)):
+            own = sorted((r for r in report if r.company_id == cid), key=lambda r: r.rank)
+            assert [x.asDict() for x in listed] == [{k: r[k] for k in x.asDict()} for x, r in zip(listed, own, strict=True)]
     one = jobs.dashboard(spark, sf_dir, company_id=1).collect()
     assert len(one) == 1 and one[0].total_sales == kpis[1].total_sales
     root = spark.sparkContext.getCheckpointDir().replace("file:", "", 1)

@@ -66,6 +66,49 @@ def test_stream_ledger_equals_batch_across_batches_and_restart(spark, small_dir)
     _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)
 
 
+def _shuffled(df, n, folder):
+    """Write ``df`` as ``n`` files of rows in no order."""
+    df.withColumn("_r", F.pmod(F.hash("id" if "id" in df.columns else "seq"), F.lit(n))).createOrReplaceTempView("unordered")
+    spark = df.sparkSession
+    for k in range(n):
+        spark.table("unordered").where(F.col("_r") == k).drop("_r").coalesce(1).write.parquet(f"{folder}/chunk-{k}")
+
+
+def test_stream_ledger_with_lines_in_any_order(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
+    t = _load(spark, small_dir, "products", "invoices", "invoice_lines", "purchase_orders", "purchase_lines")
+    work = tempfile.mkdtemp(prefix="ledger-")
+    for name in ("invoice_lines", "purchase_lines"):
+        _shuffled(t[name], 4, f"{work}/src-{name}")
+        os.makedirs(f"{work}/{name}")
+    for k in range(4):
+        for name in ("invoice_lines", "purchase_lines"):
+            _deliver(f"{work}/src-{name}/chunk-{k}", f"{work}/{name}", f"c{k}")
+        if k in (1, 3):
+            run_to_end(ledger.start_ledger(
+                stream_table(spark, "invoice_lines", f"{work}/invoice_lines", 1), stream_table(spark, "purchase_lines", f"{work}/purchase_lines", 1),
+                t["products"], t["invoices"], t["purchase_orders"], f"{work}/out", f"{work}/ck"))
+    batch = stock.stock_ledger(*t.values())
+    # A batch that stopped before its commit mark is not read.
+    spark.read.parquet(f"{work}/out/movements/epoch=0").limit(5).write.parquet(f"{work}/out/movements/epoch=99")
+    _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)
+
+
+def test_stream_posting_with_requests_in_any_order(spark, small_dir):
+    t = _load(spark, small_dir, "api_requests", "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
+    work = tempfile.mkdtemp(prefix="post-")
+    _shuffled(t["api_requests"], 2, f"{work}/src")
+    os.makedirs(f"{work}/in")
+    statics = {k: v for k, v in t.items() if k != "api_requests"}
+    for k in range(2):
+        _deliver(f"{work}/src/chunk-{k}", f"{work}/in", f"c{k}")
+        run_to_end(posting.start_posting(stream_table(spark, "api_requests", f"{work}/in", 1), statics, f"{work}/out", f"{work}/ck"))
+    batch = sales.post_sales(*t.values())
+    for name in ("outcomes", "lines"):
+        expected = getattr(batch, name)
+        _same(posting.posted(spark, f"{work}/out", name).select(*expected.columns), expected)
+
+
 def test_stream_daily_sales_with_lines_before_and_after_invoices(spark, small_dir):
     t = _load(spark, small_dir, "invoices", "invoice_lines", "outlets")
     work = tempfile.mkdtemp(prefix="daily-")

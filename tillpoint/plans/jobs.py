@@ -16,7 +16,7 @@ from tillpoint.operators import products as products_ops
 from tillpoint.plans import replay
 from tillpoint.plans.sql import register_sql
 from tillpoint.schema import STORED_TABLES
-from tillpoint.session import new_work_dir
+from tillpoint.session import materialize, new_work_dir
 from tillpoint.sources import export
 from tillpoint.sources import requests as rq
 from tillpoint.sources.publish import publish
@@ -69,9 +69,9 @@ def dashboard(spark: SparkSession, tables_dir: str, as_of: str | None = None,
               company_id: int | None = None) -> DataFrame:
     """The nested dashboard of every company (or one), also written as JSON lines with nulls kept."""
     board = reports.dashboard(*_load(spark, tables_dir, *_KPI_TABLES).values(), as_of=as_of, company_id=company_id)
-    out = new_work_dir(spark, "dashboard")
-    export.write_nested_json(board, out)
-    return export.read_nested_json(spark, out, board.schema)
+    board = materialize(board, "dashboard-rows")
+    export.write_nested_json(board, new_work_dir(spark, "dashboard"))
+    return board
 
 
 def sales_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,12 +241,16 @@ def ingest_sale_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 _POSTING_TABLES = ("api_requests", "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
 
 
-def post_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post the whole sale log: write invoices, lines, products, movements and quarantine; return outcomes."""
+def post_sales(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Post the whole sale log: write invoices, lines, products, movements and quarantine; return outcomes.
+
+    A run that stopped is repeated with the same ``target_dir``: what is already
+    committed there is not posted again. Without it every run writes a folder of its own.
+    """
     posting = sales.post_sales(*_load(spark, tables_dir, *_POSTING_TABLES).values())
-    out = new_work_dir(spark, "post_sales")
+    out = target_dir or new_work_dir(spark, "post_sales")
     publish(posting._asdict(), out)
-    return spark.read.parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes").orderBy("seq")
 
 
 def create_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +258,7 @@ def create_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     created = products_ops.create_products(t["api_requests"], t["products"], t["categories"])
     out = new_work_dir(spark, "create_products")
     publish({"created": created, "new_products": products_ops.new_product_rows(created)}, out)
-    return spark.read.parquet(f"{out}/created").drop("description", "received_at")
+    return spark.read.parquet(f"{out}/created").drop("description", "received_at").orderBy("seq")
 
 
 def opening_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,8 +379,9 @@ def _insert_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     t = _load(spark, tables_dir, "api_requests", table, *parents)
     outcomes = changes.insert_rows(spec, t[table], t["api_requests"], {p: t[p] for p in parents})
     out = new_work_dir(spark, f"insert_{table}")
-    publish({"outcomes": outcomes, "new_rows": changes.new_rows(table, outcomes, spec.id_column)}, out)
-    return spark.read.parquet(f"{out}/outcomes").select(*_INSERT_COLUMNS[table])
+    outcomes = materialize(outcomes, f"insert-{table}")
+    publish({"outcomes": outcomes, "table": t[table].unionByName(changes.new_rows(table, outcomes, spec.id_column))}, out)
+    return spark.read.parquet(f"{out}/outcomes").select(*_INSERT_COLUMNS[table]).orderBy("seq")
 
 
 def insert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,9 +423,10 @@ def register_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _load(spark, tables_dir, "api_requests", "staff")
     screened = accounts.register_staff(t["api_requests"], t["staff"])
     out = new_work_dir(spark, "register_staff")
-    publish({"outcomes": screened, "new_rows": changes.new_rows("staff", screened, "user_id")}, out)
+    screened = materialize(screened, "sign-ups")
+    publish({"outcomes": screened, "table": t["staff"].unionByName(changes.new_rows("staff", screened, "user_id"))}, out)
     return spark.read.parquet(f"{out}/outcomes").select(
-        "seq", "accepted", "reject_reason", "user_id", "full_name", "email", "access_level", "company_id")
+        "seq", "accepted", "reject_reason", "user_id", "full_name", "email", "access_level", "company_id").orderBy("seq")
 
 
 # Streaming ---------------------------------------------------------------------------------

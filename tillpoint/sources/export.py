@@ -35,14 +35,14 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_nested_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows with nested lists as JSON lines, nulls kept, zoneless times as 'YYYY-MM-DD HH:MM:SS'."""
+    """Write rows with nested lists as JSON lines, nulls kept, zoneless times to the microsecond."""
     (df.write.mode(mode).option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path))
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path))
 
 
 def read_nested_json(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read JSON lines written by ``write_nested_json`` back with their original schema."""
-    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(path)
+    return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFrame:

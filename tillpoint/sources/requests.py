@@ -56,8 +56,15 @@ def distinct_requests(api_requests: DataFrame) -> DataFrame:
 
 
 def body_variant(body: str | Column = "body") -> Column:
+    """The parsed body, null unless the whole text is one JSON value.
+
+    The parser itself stops after the first value. Text that follows it shows
+    when the body is read as the only element of a list and as a field's value.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    alone = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(b))
 
 
 def is_object(v: Column) -> Column:
@@ -106,7 +113,9 @@ def money_unreadable(v: Column, key: str) -> Column:
 
 
 def integer(v: Column, key: str) -> Column:
-    return int_from_text(text(v, key))
+    """A JSON integer or a string of digits; a number with a fraction or an exponent, even 2.0, is null."""
+    kind = F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
+    return F.when(kind.isin("BIGINT", "STRING"), int_from_text(text(v, key)))
 
 
 def identifier(v: Column, key: str) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Set
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillpoint.schema import ALL_TABLES, TABLES
+from tillpoint.schema import ALL_TABLES, TABLES, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -18,26 +20,39 @@ def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def _verify(spec: TableSpec, schema: StructType, path: str, elsewhere: Set[str] = frozenset()) -> None:
+    found = {f.name: f.dataType for f in schema.fields}
+    problems = []
+    for name, dtype in spec.columns:
+        if name in elsewhere:
+            continue
+        if name not in found:
+            problems.append(f"missing column {name}")
+        elif found[name] != dtype:
+            problems.append(f"column {name} is {found[name].simpleString()}, expected {dtype.simpleString()}")
+    if problems:
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+
+
 def load_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet",
                verify: bool = True) -> DataFrame:
     """Scan one table with its declared schema.
 
-    With ``verify`` the file's own schema (read from the footers, no data) is
+    With ``verify`` the schema of every file (read from the footers, no data) is
     compared with the declaration first: a missing column or a different type
     raises ``SchemaMismatch`` naming the file. Extra columns are not read.
     """
     spec = TABLES[table]
     if verify and fmt == "parquet":
         raw = spark.read.parquet(path)
-        found = {f.name: f.dataType for f in raw.schema.fields}
-        problems = []
-        for name, dtype in spec.columns:
-            if name not in found:
-                problems.append(f"missing column {name}")
-            elif found[name] != dtype:
-                problems.append(f"column {name} is {found[name].simpleString()}, expected {dtype.simpleString()}")
-        if problems:
-            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        files = raw.inputFiles()
+        # A partition column stands in the folder names, not in the files.
+        folders = {n for n in raw.columns if any(f"/{n}=" in f for f in files[:1])}
+        _verify(spec, raw.schema, path, folders)
+        if len(files) > 1:  # Spark took the schema from one of them
+            with ThreadPoolExecutor(16) as pool:
+                for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+                    _verify(spec, schema, file, folders)
     reader = spark.read.schema(spec.schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")

@@ -1,26 +1,30 @@
 """Streaming stock ledger: balances carried across micro-batches as versioned state.
 
-Sale and purchase lines arrive as one stream. Each micro-batch is chained
-with the same distributed, bucketed running balance as the batch ledger, so
-a product on a tenth of all lines is still split over many tasks. The
-balance and movement count a product reached are the state: after batch N
-the products it touched are written under ``_state/balances/epoch=N``, and
-batch N reads the latest committed value of each of its products from the
-epochs before N (a product's balance never expires). Movements of batch N are
-written under ``movements/epoch=N`` with overwrite, then a commit mark, so a
-replayed batch rewrites the same rows. Given lines that arrive in ledger
-order, the movements equal the batch ledger however the stream is split into
-micro-batches and however often it is restarted.
+Sale and purchase lines arrive as one stream. Each micro-batch is chained with
+the same distributed, bucketed running balance as the batch ledger, so a product
+on a tenth of all lines is still split over many tasks. The state is where each
+product's chain stands: its last place in ledger order, balance and movement count.
+
+Lines may arrive in any order. When one belongs before movements that are
+already out, those movements of its product are chained again from that point
+and written once more with the batch; readers take the latest version of a
+movement. Products whose lines arrive in order never have their history read.
+
+Everything of batch N is written under ``epoch=N`` with overwrite, then a commit
+mark, so a replayed batch rewrites the same rows, and only committed batches are
+read. Every SNAPSHOT_EVERY batches the state is written whole, and older state
+is not read any more.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, running_balance, with_header_user
+from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, running_balance, with_either_user
 from tillpoint.schema import MOVEMENT_COLUMNS
+from tillpoint.session import materialize
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,6 +34,31 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+SNAPSHOT_EVERY = 20
+
+
+def _place() -> Column:
+    """A movement's place in ledger order."""
+    return F.struct(*LEDGER_ORDER)
+
+
+def _committed(spark: SparkSession, out: str, name: str, before: int | None = None, since: int = 0) -> DataFrame | None:
+    """The rows of ``name`` that committed micro-batches wrote, with their ``epoch``."""
+    rows, marks = _read(spark, f"{out}/{name}"), _read(spark, f"{out}/_commits")
+    if rows is None or marks is None:
+        return None
+    marks = marks.where(F.col("epoch") >= since)
+    if before is not None:
+        marks = marks.where(F.col("epoch") < before)
+    return rows.where(F.col("epoch") >= since).join(marks.distinct(), "epoch", "left_semi")
+
+
+def _latest(movements: DataFrame) -> DataFrame:
+    """The last version of every movement."""
+    newest = movements.groupBy("ref_type", "line_id").agg(F.max("epoch").alias("epoch"))
+    return movements.join(newest, ["ref_type", "line_id", "epoch"], "left_semi")
+
+
 class LedgerBatches:
     """The ``foreachBatch`` function of the ledger stream."""
 
@@ -41,33 +70,50 @@ class LedgerBatches:
         self.out = out.rstrip("/")
         self.bucket_hours = bucket_hours
 
+    def _state(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        """Where each product's chain stands after the batches before ``epoch``."""
+        whole = max(0, (epoch - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
+        rows = _committed(spark, self.out, "_state/balances", epoch, whole)
+        if rows is None:
+            return None
+        return rows.groupBy("product_id").agg(F.max_by(F.struct("place", "balance", "moves"), "epoch").alias("s")).select("product_id", "s.*")
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         marks = _read(spark, f"{self.out}/_commits")
         if marks is not None and not marks.where(F.col("epoch") == epoch).isEmpty():
             return
-        opening = self.products.select(F.col("id").alias("product_id"), F.col("stock_qty").alias("opening"),
-                                       F.lit(0).cast("bigint").alias("opening_moves"))
-        state = _read(spark, f"{self.out}/_state/balances")
-        if state is not None and marks is not None:
-            done = marks.where(F.col("epoch") < epoch).select("epoch")
-            latest = (state.join(done, "epoch", "left_semi").groupBy("product_id")
-                      .agg(F.max_by(F.struct("balance", "moves"), "epoch").alias("_s")))
-            opening = (opening.join(latest, "product_id", "left")
-                       .select("product_id", F.coalesce("_s.balance", "opening").alias("opening"),
-                               F.coalesce("_s.moves", "opening_moves").alias("opening_moves")))
-        touched = batch.select("product_id").distinct()
-        opening = opening.join(touched, "product_id", "left_semi")
-        moves = batch.withColumn("_bucket", hour_bucket("moved_at", self.bucket_hours))
-        chained = running_balance(moves, opening, LEDGER_ORDER)
-        sales = with_header_user(chained.where(F.col("kind") == 1), self.invoices)
-        buys = with_header_user(chained.where(F.col("kind") == 0), self.purchase_orders)
-        movements = buys.unionByName(sales).select(*MOVEMENT_COLUMNS)
-        movements.write.mode("overwrite").parquet(f"{self.out}/movements/epoch={epoch}")
+        batch = materialize(batch, "ledger-lines")
+        firsts = batch.groupBy("product_id").agg(F.min(_place()).alias("first"))
+        opening = self.products.select("*", F.col("id").alias("product_id")).join(firsts, "product_id").select(
+            "product_id", "first", F.col("stock_qty").cast("bigint").alias("opening"), F.lit(0).cast("bigint").alias("opening_moves"))
+        moves = batch
+        state = self._state(spark, epoch)
+        if state is not None:
+            opening = materialize(opening.join(state, "product_id", "left"), "ledger-openings")
+            late = opening.where(F.col("first") < F.col("place")).select("product_id", "first")
+            opening = opening.select("product_id", "first", F.coalesce("balance", "opening").alias("opening"),
+                                     F.coalesce("moves", "opening_moves").alias("opening_moves"), F.col("opening").alias("_stock"))
+            if not late.isEmpty():
+                out = materialize(_latest(_committed(spark, self.out, "movements", epoch).join(
+                    late.select("product_id"), "product_id", "left_semi")).join(late, "product_id"), "ledger-late")
+                before = out.where(_place() < F.col("first")).groupBy("product_id").agg(
+                    F.max_by(F.struct("qty_after", "movement_no"), _place()).alias("b"))
+                again = late.select("product_id", F.lit(True).alias("again")).join(before, "product_id", "left")
+                opening = opening.join(again, "product_id", "left").select(
+                    "product_id", F.when(F.col("again"), F.coalesce("b.qty_after", "_stock")).otherwise(F.col("opening")).alias("opening"),
+                    F.when(F.col("again"), F.coalesce("b.movement_no", F.lit(0))).otherwise(F.col("opening_moves")).alias("opening_moves"))
+                moves = moves.unionByName(out.where(_place() > F.col("first")).select(*batch.columns))
+        moves = moves.withColumn("_bucket", hour_bucket("moved_at", self.bucket_hours))
+        chained = running_balance(moves, opening.select("product_id", "opening", "opening_moves"), LEDGER_ORDER)
+        movements = with_either_user(chained, self.invoices, self.purchase_orders)
+        movements.select(*MOVEMENT_COLUMNS, "kind", "delta").write.mode("overwrite").parquet(f"{self.out}/movements/epoch={epoch}")
         written = spark.read.parquet(f"{self.out}/movements/epoch={epoch}")
-        (written.groupBy("product_id")
-         .agg(F.max_by("qty_after", "movement_no").alias("balance"), F.max("movement_no").alias("moves"))
-         .write.mode("overwrite").parquet(f"{self.out}/_state/balances/epoch={epoch}"))
+        last = written.groupBy("product_id").agg(F.max(F.struct(_place().alias("place"), F.col("qty_after").alias("balance"),
+                                                                F.col("movement_no").alias("moves"))).alias("s")).select("product_id", "s.*")
+        if state is not None and epoch % SNAPSHOT_EVERY == 0:
+            last = last.unionByName(state.join(last, "product_id", "left_anti"))
+        last.write.mode("overwrite").parquet(f"{self.out}/_state/balances/epoch={epoch}")
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{self.out}/_commits")
 
 
@@ -83,5 +129,5 @@ def start_ledger(sale_lines: DataFrame, purchase_lines: DataFrame, products: Dat
 
 
 def streamed_movements(spark: SparkSession, out: str) -> DataFrame:
-    """All movements of committed micro-batches."""
-    return spark.read.parquet(f"{out.rstrip('/')}/movements").drop("epoch")
+    """The latest version of all movements of committed micro-batches."""
+    return _latest(_committed(spark, out.rstrip("/"), "movements")).select(*MOVEMENT_COLUMNS)

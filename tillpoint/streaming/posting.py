@@ -2,13 +2,17 @@
 
 Repeated deliveries are dropped by streaming de-duplication on seq. Each
 micro-batch is posted with the batch operator against the state left by the
-previous micro-batches: the last sale id, invoice number and line id, and
-the balance of every product a previous batch touched. All outputs of batch
-N, the new state included, are written under ``epoch=N`` folders with
-overwrite, and a commit mark is written last; a replayed batch therefore
-rewrites exactly the same rows, and state is only ever read from committed
-epochs before N. Requests are numbered in seq order as long as the log
-arrives in seq order, which is what a log is.
+previous micro-batches: the last sale id, invoice number and line id, and the
+balance of every product a previous batch touched.
+
+Sales are numbered in seq order. A request that arrives after later ones have
+been numbered moves all their numbers, so its batch posts everything received so
+far anew and takes the place of all earlier batches. A log that arrives in order
+never causes that.
+
+All outputs of batch N, the new state included, are written under ``epoch=N``
+folders with overwrite, and a commit mark is written last; a replayed batch
+therefore rewrites exactly the same rows, and only committed batches are read.
 """
 
 from __future__ import annotations
@@ -36,34 +40,33 @@ class StreamPoster:
         self.t = tables
         self.out = out.rstrip("/")
 
-    def _committed_epochs(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        marks = _read(spark, f"{self.out}/_commits")
-        return None if marks is None else marks.where(F.col("epoch") < epoch).select("epoch")
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         marks = _read(spark, f"{self.out}/_commits")
         if marks is not None and not marks.where(F.col("epoch") == epoch).isEmpty():
             return
-        done = self._committed_epochs(spark, epoch)
-        counters = _read(spark, f"{self.out}/_state/counters")
-        balances = _read(spark, f"{self.out}/_state/balances")
-        if counters is not None and done is not None:
-            counters = counters.join(done, "epoch", "left_semi")
-            counters = counters.orderBy(F.col("epoch").desc()).limit(1).drop("epoch")
-            if counters.isEmpty():
-                counters = None
-        else:
-            counters = None
+        batch.write.mode("overwrite").parquet(f"{self.out}/_requests/epoch={epoch}")
+        batch = spark.read.parquet(f"{self.out}/_requests/epoch={epoch}")
+        counters, products, since = None, self.t["products"], epoch
+        if marks is not None:
+            before = marks.where(F.col("epoch") < epoch)
+            start = before.agg(F.max("since"), F.max("last_seq")).first()
+            first = batch.agg(F.min("seq")).first()[0]
+            if start[1] is not None and first is not None and first < start[1]:
+                earlier = spark.read.parquet(f"{self.out}/_requests").join(before.select("epoch"), "epoch", "left_semi")
+                batch = batch.unionByName(earlier.select(*batch.columns))
+            elif start[0] is not None:
+                since = start[0]
+                done = before.where(F.col("epoch") >= since).select("epoch")
+                counters = (spark.read.parquet(f"{self.out}/_state/counters").join(done, "epoch", "left_semi")
+                            .orderBy(F.col("epoch").desc()).limit(1).drop("epoch"))
+                latest = (spark.read.parquet(f"{self.out}/_state/balances").join(done, "epoch", "left_semi").groupBy("id")
+                          .agg(F.max_by("stock_qty", "epoch").alias("_now")))
+                products = (products.join(latest, "id", "left")
+                            .withColumn("stock_qty", F.coalesce(F.col("_now"), F.col("stock_qty")))
+                            .drop("_now").select(*self.t["products"].columns))
         if counters is None:
             counters = last_numbers(self.t["invoices"], self.t["invoice_lines"])
-        products = self.t["products"]
-        if balances is not None and done is not None:
-            latest = (balances.join(done, "epoch", "left_semi").groupBy("id")
-                      .agg(F.max_by("stock_qty", "epoch").alias("_now")))
-            products = (products.join(latest, "id", "left")
-                        .withColumn("stock_qty", F.coalesce(F.col("_now"), F.col("stock_qty")))
-                        .drop("_now").select(*self.t["products"].columns))
         posting = post_sales(batch, self.t["invoices"], self.t["invoice_lines"], products, self.t["customers"],
                              self.t["staff"], self.t["outlets"], counters=counters)
         for name in OUTPUTS:
@@ -79,7 +82,10 @@ class StreamPoster:
                                 F.coalesce("n", "last_invoice_no").alias("last_invoice_no"),
                                 F.coalesce("l", "last_line_id").alias("last_line_id")))
         new_counters.write.mode("overwrite").parquet(f"{self.out}/_state/counters/epoch={epoch}")
-        spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{self.out}/_commits")
+        last = batch.agg(F.max("seq")).first()[0]
+        if marks is not None:
+            last = max((x for x in (last, start[1]) if x is not None), default=None)
+        spark.createDataFrame([(epoch, since, last)], "epoch long, since long, last_seq long").write.mode("append").parquet(f"{self.out}/_commits")
 
 
 def start_posting(api_requests: DataFrame, tables: dict[str, DataFrame], out: str, checkpoint: str,
@@ -95,5 +101,8 @@ def start_posting(api_requests: DataFrame, tables: dict[str, DataFrame], out: st
 
 
 def posted(spark: SparkSession, out: str, name: str = "outcomes") -> DataFrame:
-    """One output of all committed micro-batches."""
-    return spark.read.parquet(f"{out.rstrip('/')}/{name}").drop("epoch")
+    """One output of all committed micro-batches that no later one has replaced."""
+    out = out.rstrip("/")
+    marks = spark.read.parquet(f"{out}/_commits")
+    valid = marks.crossJoin(marks.agg(F.max("since").alias("_from"))).where(F.col("epoch") >= F.col("_from"))
+    return spark.read.parquet(f"{out}/{name}").join(valid.select("epoch").distinct(), "epoch", "left_semi").drop("epoch")
