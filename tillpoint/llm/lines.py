@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillpoint.llm.batches import slices
 from tillpoint.llm.graph import connected_components
 from tillpoint.llm.groups import tile_groups, tiles
-from tillpoint.session import materialize
+from tillpoint.llm.sieve import build_sieve, passes
+from tillpoint.session import discard, materialize
 
 CHARS_PER_EDIT = 20
 _BASE = 0x9E3779B97F4A7C15
@@ -136,8 +137,21 @@ def link_lines(lines: DataFrame, most: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that connect all near-equal lines; ``lines`` has distinct ``id`` and ``line``."""
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "line", 2 << 20):
+            yield pa.RecordBatch.from_arrays([pa.array(segment_keys(piece.column("line").to_pylist(), most)[1].view(np.int64))], ["key"])
+
+    # Most segments stand in one line only. They are counted first, by their keys alone, and
+    # only those that may stand in two are sent out with their lines.
+    counted = lines.select("line").mapInArrow(keys, "key bigint").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    counted = materialize(counted.select("key"), "shared-segments")
+    shared = lines.sparkSession.sparkContext.broadcast(build_sieve(counted, "key"))
+    discard(counted)
+
+    def shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "line", 2 << 20):
             at, key, letters = segment_keys(piece.column("line").to_pylist(), most)
+            often = passes(shared.value, key)
+            at, key = at[often], key[often]
             ids = piece.column("id").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(ids[at]), pa.array(letters[at].view(np.int64))], ["key", "id", "letters"])
@@ -157,9 +171,10 @@ def link_lines(lines: DataFrame, most: int = 2) -> DataFrame:
                 a, b = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    keyed = materialize(lines.select("id", "line").mapInArrow(keys, "key bigint, id bigint, letters bigint"), "segments")
+    keyed = materialize(lines.select("id", "line").mapInArrow(shared_keys, "key bigint, id bigint, letters bigint"), "segments")
     near = tile_groups(keyed, "key", "id").select("tile", "key", "id", "letters").mapInArrow(screen, "key bigint, id bigint")
     near = materialize(near.distinct(), "near-lines")
+    discard(keyed)
     texts = near.join(lines.select("id", "line"), "id")
     return tile_groups(texts, "key", "id").select("tile", "id", "line").mapInArrow(verify, "a bigint, b bigint")
 
@@ -176,7 +191,9 @@ def find_repeated_lines(docs: DataFrame, most: int = 2, doc_id: str = "doc_id",
     broken = broken.where(F.btrim("line", F.lit(" \t\x0b\f\r")) != "")
     places = materialize(broken.select("doc_id", (F.col("number") + 1).alias("number"), F.xxhash64("line").alias("id")), "line-places")
     lines = materialize(broken.groupBy(F.xxhash64("line").alias("id")).agg(F.any_value("line").alias("line")), "lines")
-    classes = connected_components(link_lines(lines, most))
+    links = materialize(link_lines(lines, most), "line-links")
+    discard(lines)
+    classes = connected_components(links)
     own = places.groupBy("id").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     own = materialize(own.join(classes, F.col("id") == F.col("node"), "left").select(
         "id", "first", "n", F.coalesce("component", "id").alias("class")), "line-classes")
