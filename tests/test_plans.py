@@ -42,3 +42,16 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
     plan = plan_of(jobs.company_kpis(spark, small_dir))
     assert "PushedFilters: [IsNotNull(sold_at), GreaterThanOrEqual(sold_at," in plan
     assert "ReadSchema: struct<id:bigint,outlet_id:bigint,sold_at:timestamp_ntz,discount:decimal(10,2)>" in plan
+
+
+def test_fact_rows_are_not_shuffled_by_a_hot_reference(spark, sf_dir):
+    """With a broadcast limit far below the size of the parents, as in large data, only distinct ids are shuffled."""
+    from tillpoint.operators import integrity, reports
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        t = jobs._load(spark, sf_dir, "invoices", "customers", "invoice_lines", "products", "outlets")
+        plan = plan_of(integrity.check_foreign_keys({n: t[n] for n in ("invoices", "customers", "invoice_lines", "products")}))
+        assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import folded
 from tillpoint.schema import STORED_TABLES, TABLES
+from tillpoint.session import materialize
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -119,23 +120,29 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
     An inactive parent is a valid parent. Per key, the distinct referenced
     values are found first (aggregated map-side), the ones without a parent
-    are isolated by an anti join, and only then are the violating rows picked
-    out by a semi join against that small set, so child rows are never
-    shuffled by a hot reference such as a best-selling product.
+    are isolated by an anti join and written, all keys in one job. Their true
+    size then decides how the violating rows are picked out: normally they are
+    few and broadcast, and child rows are not shuffled by a hot reference such
+    as a best-selling product.
     """
-    parts = []
+    keys, missing = [], []
     for name in STORED_TABLES:
         if name not in tables:
             continue
         for fk in TABLES[name].foreign:
             if fk.parent not in tables:
                 continue
-            parent = tables[fk.parent].select(F.col("id").alias(fk.column))
-            child = tables[name].where(F.col(fk.column).isNotNull()).select("id", fk.column)
-            missing = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
-            parts.append(child.join(missing, fk.column, "left_semi")
-                         .select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
-                                 F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("missing_id")))
+            referenced = tables[name].select(F.col(fk.column).alias("missing_id")).where("missing_id is not null").distinct()
+            lost = referenced.join(tables[fk.parent].select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
+            keys.append((name, fk.column))
+            missing.append(lost.select(F.lit(len(keys)).alias("key"), "missing_id"))
+    written = materialize(_union(missing), "missing-parents")
+    parts = []
+    for i, (name, column) in enumerate(keys, 1):
+        child = tables[name].select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+                                    F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
+        parts.append(child.join(written.where(F.col("key") == i).select("missing_id"), "missing_id", "left_semi")
+                     .select("table_name", "row_id", "column_name", "missing_id"))
     return _union(parts)
 
 

@@ -265,11 +265,13 @@ def recent_sales(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFra
     outs = outlets.select(F.col("id").alias("outlet_id"), "company_id")
     if company_id is not None:
         outs = outs.where(F.col("company_id") == company_id)
-    # Customer ids that no customer row holds are few; dropping them through that
-    # small set keeps the invoices from being shuffled by a hot customer.
+    # Customer ids that no customer row holds are normally few. Once they are written their
+    # size is known, and the invoices need not be shuffled by a hot customer to drop them.
     cust_ids = customers.select(F.col("id").alias("customer_id"))
     unknown = (invoices.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
                .join(cust_ids, "customer_id", "left_anti"))
+    if materialize:
+        unknown = write_once(unknown, "unknown-customers")
     cand = (invoices.select("id", "invoice_no", "customer_id", "outlet_id", "sold_at", "discount")
             .where(F.col("customer_id").isNotNull())
             .join(outs, "outlet_id")
