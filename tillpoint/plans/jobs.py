@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import accounts, catalog, changes, column_jobs, integrity, numbering, reports, sales, stock
+from tillpoint.operators import accounts, catalog, changes, column_jobs, integrity, numbering, planning, reports, sales, stock
 from tillpoint.operators import products as products_ops
 from tillpoint.plans import replay
 from tillpoint.plans.sql import register_sql
@@ -271,6 +271,24 @@ def opening_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/movements")
 
 
+# Planning ----------------------------------------------------------------------------------
+
+def monthly_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.monthly_margin(*_load(spark, tables_dir, "invoices", "invoice_lines", "outlets", "products").values())
+
+
+def month_end_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.month_end_stock(*_load(spark, tables_dir, "products", "invoice_lines", "purchase_lines").values())
+
+
+def stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.stock_cover(*_load(spark, tables_dir, "products", "invoices", "invoice_lines").values())
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.bought_together(_load(spark, tables_dir, "invoice_lines")["invoice_lines"])
+
+
 # Integrity ---------------------------------------------------------------------------------
 
 def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
