@@ -1,7 +1,7 @@
 import base64
 import hashlib
 
-from tillpoint.llm.warc import assemble_captures, read_archives, resolve_revisits, write_archives
+from tillpoint.llm.warc import NEXT, _whole_records, assemble_captures, read_archives, resolve_revisits, write_archives
 from tillpoint.session import new_work_dir
 
 PAGES = [
@@ -33,6 +33,25 @@ def test_round_trip(spark):
             assert r.block.partition(b"\r\n\r\n")[2] == (html or "").encode()
 
 
+def test_records_are_cut_by_their_length():
+    """Whatever separators the text source finds or misses."""
+    between = NEXT.encode()
+    blocks = [b"a", b"", b"x" + between + b"Content-Length: 3\r\n\r\n", b"fields: 1\r\n", between * 3]
+    records = [b"1\r\nContent-Length: %d\r\n\r\n%s" % (len(b), b) for b in blocks]
+    whole = between.join(records)
+    for cuts in range(1 << whole.count(between)):
+        pieces = [b""]
+        for i, part in enumerate(whole.split(between)):
+            if i and cuts >> (i - 1) & 1:
+                pieces[-1] += between + part
+            elif i:
+                pieces.append(part)
+            else:
+                pieces[0] = part
+        pieces[-1] += b"\r\n\r\n"
+        assert list(_whole_records([("a", p) for p in pieces] + [("b", records[0])])) == [*records, records[0]]
+
+
 def test_records_linked_in_either_direction(spark):
     rows = [("r1", "response", ["q1"]), ("q1", "request", []), ("m1", "metadata", ["q1"]), ("m2", "metadata", ["r1"]),
             ("r1", "response", ["q1"]), ("q9", "request", ["gone"]), (None, "response", []), ("r2", "resource", [])]

@@ -122,23 +122,40 @@ def parse_record(data: bytes, keep_block: bool) -> dict | None:
             "truncated": truncated, "block": block if keep_block or one("warc-type") == "metadata" else None}
 
 
+def _record_length(data: bytes) -> int:
+    """Bytes from the version line to the end of the block, as the header says."""
+    head, found, _ = data.partition(b"\r\n\r\n")
+    sizes = [x.partition(b":")[2].strip() for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    return len(head) + len(found) + (int(sizes[0]) if sizes and sizes[0].isdigit() and len(sizes[0]) < 16 else 0)
+
+
 def _whole_records(pieces: Iterable[tuple[str, bytes]]) -> Iterator[bytes]:
-    """Put records together again whose own content holds what separates records."""
+    """Records as long as their headers say, from the pieces that the text source cuts files into.
+
+    A record whose content holds the separator comes in several pieces. And the
+    text source misses a separator now and then, where line ends before it cross
+    one of its buffers; then a piece holds several records.
+    """
+    between = NEXT.encode()
     parts: list[bytes] = []
     file, have, need = None, 0, 0
     for name, piece in pieces:
-        if parts and (name != file or have >= need):
-            yield NEXT.encode().join(parts)
+        if parts and name != file:
+            yield between.join(parts)
             parts = []
-        if not parts:
-            head, found, _ = piece.partition(b"\r\n\r\n")
-            size = [x.split(b":")[1].strip() for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-            body = int(size[0]) if size and size[0].isdigit() and len(size[0]) < 16 else 0
-            file, have, need = name, 0, len(head) + len(found) + body
-        have += len(piece) + (len(NEXT) if parts else 0)
-        parts.append(piece)
+        while piece is not None:
+            if not parts:
+                file, have, need = name, -len(between), _record_length(piece)
+            have += len(between) + len(piece)
+            parts.append(piece)
+            piece = None
+            if have >= need:
+                data, parts = between.join(parts), []
+                yield data[:need]
+                if data.startswith(between, need):
+                    piece = data[need + len(between) :]
     if parts:
-        yield NEXT.encode().join(parts)
+        yield between.join(parts)
 
 
 def read_archives(spark: SparkSession, path: str, keep_blocks: bool = True) -> DataFrame:
