@@ -39,7 +39,7 @@ def test_drops_repeated_and_nearly_repeated_lines(spark):
     line, own = "All rights reserved by the made-up company of 2019.", [text(12, i) for i in range(6)]
     texts = {1: f"{own[0]}\n{line}\n\nshort", 2: f"{line.replace('2019', '2020')}\n{own[1]}\nshort", 3: f"{own[2]}\n{own[2]}\nshirt",
              4: line.replace("2019", "2021"), 5: f"{own[3]}\n\n", **ODD, 906: "one"}
-    docs = frame(spark, texts).withColumnRenamed("lang", "n_dropped")
+    docs = frame(spark, texts).withColumnRenamed("lang", "n_dropped").withColumnRenamed("source", "repeated")
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_lines(docs).collect()}
     expected = {i: (t, 0) for i, t in texts.items() if i not in (4, 906)}
     expected |= {2: (own[1], 2), 3: (f"{own[2]}\nshirt", 1)}

@@ -212,10 +212,10 @@ def drop_repeated_lines(docs: DataFrame, most: int = 2, doc_id: str = "doc_id",
     called ``n_dropped`` is replaced.
     """
     kept = docs.drop("n_dropped")
-    found = find_repeated_lines(kept, most, doc_id, text).select(F.col("doc_id").alias("_id"), "repeated")
+    found = find_repeated_lines(kept, most, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
     rows = kept.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
-    rows = rows.withColumns({"_lines": F.split(F.col(text), "\n"), "n_dropped": F.coalesce(F.size("repeated"), F.lit(0))})
-    rest = F.array_except(F.sequence(F.lit(1), F.size("_lines")), F.col("repeated"))
+    rows = rows.withColumns({"_lines": F.split(F.col(text), "\n"), "n_dropped": F.coalesce(F.size("_repeated"), F.lit(0))})
+    rest = F.array_except(F.sequence(F.lit(1), F.size("_lines")), F.col("_repeated"))
     left = F.array_join(F.transform(rest, lambda i: F.element_at("_lines", i)), "\n")
     rows = rows.withColumn(text, F.when(F.col("n_dropped") > 0, left).otherwise(F.col(text)))
     rows = rows.where((F.col("n_dropped") == 0) | (F.btrim(text, F.lit(" \t\n\x0b\f\r")) != ""))
