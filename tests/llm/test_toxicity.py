@@ -18,6 +18,14 @@ def test_restores_disguised_words(spark):
     assert may_hide_words(texts).tolist() == [True, True, True, True, False, False]
 
 
+def test_letters_set_apart_may_be_several_words(spark):
+    # Made up for the test: disguised made-up insults after other letters, and one stretched far.
+    docs = frame(spark, TOXIC | CLEAN | {i: f"you are a {text(5, i)} to you" for i in range(500, 560)})
+    restore = Restorer(language_model(count_characters(docs)), {b"grobash", b"zulkip"}).words
+    texts = [b"such a z u l k i p", b"y o u z u l k i p", b"z" + b"u" * 60 + b"lkip", b"y o u a r e " * 9 + b"a g r o b a s h"]
+    assert [w & {b"grobash", b"zulkip"} for w in restore(texts)] == [{b"zulkip"}] * 3 + [{b"grobash"}]
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     hidden = {401: text(20, 1) + " gr0bash", 402: text(20, 2) + " z u l k i p " + text(5, 3), 403: text(20, 4)}
     docs = frame(spark, TOXIC | CLEAN | hidden | ODD).withColumnRenamed("lang", "toxicity")

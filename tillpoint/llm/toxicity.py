@@ -32,6 +32,7 @@ DISGUISE_COST = 1.0
 MIN_TEXTS = 4     # labelled texts that hold a mark
 MIN_RATE = 0.8    # share of them that are toxic
 BEST = 8  # paths kept at every step of the decoder
+SETTLED = 40  # characters after which the reading of earlier ones is settled
 
 # Letters are 1-26, everything between words is 0, bytes outside ASCII are 27.
 _CODES = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 27 if c >= 128 else 0 for c in range(256))
@@ -43,6 +44,8 @@ _DISGUISED = re.compile(
     rb"|(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*"                        # stretched letters
 )
 
+_STRETCHED = re.compile(rb"([^ ._*-])\1{3,}")
+
 
 def count_characters(docs: DataFrame, text: str = "text") -> DataFrame:
     """``gram`` and ``n``: how often each run of three characters occurs in all texts."""
@@ -126,28 +129,40 @@ class Restorer:
             yield words
 
     def _word(self, raw: bytes) -> bytes:
-        seen = raw.translate(None, b" ._*-").decode("ascii")
-        if len(seen) > 40:
-            return raw
+        seen = _STRETCHED.sub(rb"\1\1\1", raw).decode("ascii")
         # States are the last two characters; each keeps its best paths.
         paths: dict[tuple[int, int], list[tuple[float, str]]] = {(0, 0): [(0.0, "")]}
+        read = ""
         for i, c in enumerate(seen):
             after = defaultdict(list)
             again = i > 0 and c == seen[i - 1]
+            apart = c in " ._*-"
             options = c if c.isalpha() else STANDS_FOR.get(c, "")
             cost = 0.0 if c.isalpha() else DISGUISE_COST
             for (a, b), best in paths.items():
-                if again or not options:
+                if apart:  # between two letters there may be a word break or none
+                    after[a, b] += best
+                    after[b, 0] += [(s + self.model[a][b][0], t + " ") for s, t in best]
+                elif again or not options:
                     after[a, b] += [(s - DISGUISE_COST, t) for s, t in best]
                 for o in options:
                     k = ord(o) - 96
                     p = self.model[a][b][k] - cost
                     after[b, k] += [(s + p, t + o) for s, t in best]
             paths = {state: sorted(set(best), reverse=True)[:BEST] for state, best in after.items()}
-        done = sorted(((s + self.model[a][b][0], t) for (a, b), best in paths.items() for s, t in best), reverse=True)
-        # Among near-equal readings a word with a known meaning is the likelier one.
-        known = [(s, t) for s, t in done if t.encode() in self.known and s > done[0][0] - 12]
-        return (known or done)[0][1].encode()
+            if i % SETTLED == SETTLED - 1:
+                # What lies far back no longer depends on what follows.
+                head = self._likeliest([x for best in paths.values() for x in best])[:-SETTLED]
+                paths = {state: [(s, t[len(head):]) for s, t in best if t.startswith(head)] for state, best in paths.items()}
+                paths = {state: best for state, best in paths.items() if best}
+                read += head
+        return (read + self._likeliest([(s + self.model[a][b][0], t) for (a, b), best in paths.items() for s, t in best])).encode()
+
+    def _likeliest(self, readings: list[tuple[float, str]]) -> str:
+        """The best reading; among near-equal ones a word with a known meaning is the likelier one."""
+        readings = sorted(readings, reverse=True)
+        near = (t for s, t in readings if s > readings[0][0] - 12)
+        return next((t for t in near if not self.known.isdisjoint(t.encode().split())), readings[0][1])
 
 
 def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_labelled: int = 20_000,
