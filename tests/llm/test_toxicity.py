@@ -26,6 +26,16 @@ def test_letters_set_apart_may_be_several_words(spark):
     assert [w & {b"grobash", b"zulkip"} for w in restore(texts)] == [{b"zulkip"}] * 3 + [{b"grobash"}]
 
 
+def test_restores_words_disguised_at_their_end(spark):
+    # "dumb", "grass" and "vipt" stand for insults; their disguised forms are made up for the test.
+    docs = frame(spark, CLEAN | {i: f"{text(5, i)} dumb grass vipt" for i in range(500, 520)})
+    insults = {b"dumb", b"grass", b"vipt"}
+    restore = Restorer(language_model(count_characters(docs)), insults).words
+    texts = [b"so dum8", b"gra$$", b"vip7 it is", b"vip+", b"(dum8!)", b"well!", b"page 7"]
+    assert [w & insults for w in restore(texts)] == [{b"dumb"}, {b"grass"}, {b"vipt"}, {b"vipt"}, {b"dumb"}, set(), set()]
+    assert b"well" in next(restore([b"well!"]))
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     hidden = {401: text(20, 1) + " gr0bash", 402: text(20, 2) + " z u l k i p " + text(5, 3), 403: text(20, 4)}
     docs = frame(spark, TOXIC | CLEAN | hidden | ODD).withColumnRenamed("lang", "toxicity")

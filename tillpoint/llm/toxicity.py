@@ -28,6 +28,7 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
+PUNCTUATION = "!|+("  # signs that also stand beside words as what they are
 DISGUISE_COST = 1.0
 MIN_TEXTS = 4     # labelled texts that hold a mark
 MIN_RATE = 0.8    # share of them that are toxic
@@ -39,7 +40,7 @@ _CODES = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 27 if
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _DISGUISED = re.compile(
     rb"(?<![a-z0-9])[a-z](?:[ ._*-][a-z]){3,}(?![a-z0-9])"          # letters set apart
-    rb"|(?<![^\s\"'(,;:])[$@!|+(]?[a-z0-9]*[a-z][0-9@$!|+(]+[a-z][a-z0-9@$!|+(]*"   # signs inside a word
+    rb"|(?<![^\s\"'(,;:])[$@!|+(]?[a-z0-9]*[a-z][0-9@$!|+(][a-z0-9@$!|+(]*"   # signs inside a word or at its end
     rb"|(?<![^\s\"'(,;:])[0-9@$!|+(]{1,3}[a-z][a-z0-9@$!|+(]*"      # signs at its start
     rb"|(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*"                        # stretched letters
 )
@@ -94,7 +95,7 @@ _SHAPES = bytes(1 if 97 <= (c | 32) <= 122 and c < 128 else 2 if chr(c) in STAND
 
 
 def may_hide_words(texts: list[bytes]) -> np.ndarray:
-    """Whether each text has a sign before a letter, a letter three times in a row, or letters set apart.
+    """Whether each text has a sign beside a letter, a letter three times in a row, or letters set apart.
 
     A quick look at all texts at once; only the ones found are searched for disguised words.
     """
@@ -103,7 +104,7 @@ def may_hide_words(texts: list[bytes]) -> np.ndarray:
     shape = np.frombuffer(joined.translate(_SHAPES), np.uint8)
     letter = shape == 1
     found = np.zeros(len(text), bool)
-    found[:-1] = (shape[:-1] == 2) & letter[1:]
+    found[:-1] = (shape[:-1] == 2) & letter[1:] | letter[:-1] & (shape[1:] == 2)
     found[:-2] |= letter[:-2] & (text[:-2] == text[1:-1]) & (text[:-2] == text[2:])
     alone = letter[:-1] & ~letter[1:]
     alone[1:] &= ~letter[:-2]
@@ -140,11 +141,12 @@ class Restorer:
             options = c if c.isalpha() else STANDS_FOR.get(c, "")
             cost = 0.0 if c.isalpha() else DISGUISE_COST
             for (a, b), best in paths.items():
-                if apart:  # between two letters there may be a word break or none
+                if apart:
                     after[a, b] += best
-                    after[b, 0] += [(s + self.model[a][b][0], t + " ") for s, t in best]
                 elif again or not options:
                     after[a, b] += [(s - DISGUISE_COST, t) for s, t in best]
+                if apart or c in PUNCTUATION:  # here may be a word break
+                    after[b, 0] += [(s + self.model[a][b][0], t + " ") for s, t in best]
                 for o in options:
                     k = ord(o) - 96
                     p = self.model[a][b][k] - cost
