@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontaminate, lines, mixing, passages, pii, quality, simhash, toxicity, warc
+from tillpoint.llm import (decontaminate, lines, mixing, passages, phrases, pii, quality, shards, simhash, toxicity,
+                           warc)
 from tillpoint.session import materialize, new_work_dir
 
 
@@ -94,3 +95,20 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that stand, with small changes, in two documents."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two and three words that stand together most exclusively, by language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8) -> DataFrame:
+    """Every document's shard, about equal in bytes, and its place there; the slot map is stored as a new version."""
+    text = F.coalesce("text", F.lit(""))
+    docs = materialize(_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")), "sizes")
+    path = new_work_dir(spark, "shard-maps")
+    shards.save_map(spark, shards.balance(shards.slot_sizes(docs, "doc_id", F.col("size")), n_shards), path)
+    placed = shards.place_rows(docs, shards.load_map(spark, path))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
