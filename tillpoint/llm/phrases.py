@@ -14,6 +14,7 @@ hit in a map costs a little work and never changes a count.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -142,14 +143,15 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shar
     maps: dict[tuple[int, int], np.ndarray] = {}
     counted, open_counts = [], None
     for scan in range(shards * max_words):
-        held = spark.sparkContext.broadcast(maps)
+        held = spark.sparkContext.broadcast({k: zlib.compress(m, 1) for k, m in maps.items()})
 
         def count(batches: Iterable[pa.RecordBatch], scan=scan, held=held) -> Iterator[pa.RecordBatch]:
             counters: dict[str, _Counter] = {}
+            known = {k: np.frombuffer(zlib.decompress(m), np.uint64) for k, m in held.value.items()}
             for piece in slices(batches, "text"):
                 for own, raw in zip(piece.column("lang").to_pylist(), texts_as_bytes(piece.column("text")), strict=True):
                     if own not in counters:
-                        counters[own] = _Counter(own, scan, shards, max_words, held.value)
+                        counters[own] = _Counter(own, scan, shards, max_words, known)
                     counters[own].add(raw)
                 if sum(c.size for c in counters.values()) > TOKENS_AT_ONCE:
                     for c in counters.values():
@@ -160,6 +162,7 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shar
         new = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, _COUNTS)
         rows = new if open_counts is None else new.unionByName(open_counts)
         sums = materialize(rows.groupBy("lang", "n_words", "phrase", "since").agg(F.sum("n").alias("n")), "phrase-counts")
+        held.destroy()
         # Counts that every shard has gone into are whole; rare phrases leave then.
         whole = F.col("since") <= scan - shards + 1
         counted.append(sums.where(whole & ((F.col("n") >= min_count) | (F.col("n_words") == 0))))
