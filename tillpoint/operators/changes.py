@@ -4,13 +4,10 @@ Each function takes the current table and the request log and returns the
 next state (or per-request outcomes), as joins over whole batches.
 
 Unique keys are the hard part: a request is refused when its new value
-equals the value another row holds *at that moment*, and what a row holds
-depends on which earlier requests were accepted. Because a request's fate
-depends only on earlier requests, the exact sequential answer is the fixed
-point of "accept every candidate that no currently-accepted earlier state
-conflicts with"; each round is a join on the key value, and the number of
-rounds is bounded by the longest chain of dependent conflicts (in practice
-two or three). Each round's accepted set is written once to cut lineage.
+equals the value another row holds *at that moment*. ``claims`` settles that.
+
+Tables may carry ``_since``, the seq of the request that created a row. Such a
+row can only be changed or referred to by later requests.
 """
 
 from __future__ import annotations
@@ -19,17 +16,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions.columns import folded
+from tillpoint.operators.claims import BEFORE_ALL, settle_claims
 from tillpoint.operators.numbering import number_rows
+from tillpoint.operators.scans import last_before
 from tillpoint.schema import ACCESS_LEVELS, CUSTOMER_TYPES, PRODUCT_KINDS, TABLES
-from tillpoint.session import checkpoint_root, materialize
 from tillpoint.sources import requests as rq
 
-_MIN_SEQ = -(2 ** 62)
-
 
 @dataclass(frozen=True)
 class Field:
@@ -121,33 +116,17 @@ UPDATES: dict[str, UpdateSpec] = {
 UPDATE_PARENTS = {("products", "category_id"): "categories", ("outlets", "company_id"): "companies"}
 
 
-def _same_sets(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two sets of requests hold the same seqs (one job: a full outer join on seq)."""
-    left = a.select("seq", F.lit(True).alias("_a"))
-    right = b.select("seq", F.lit(True).alias("_b"))
-    return left.join(right, "seq", "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
-
-
-def _fixpoint(candidates: DataFrame, refused_by: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Iterate ``accepted = candidates - refused_by(accepted)`` from ``accepted = candidates`` until stable."""
-    checkpoint_root(candidates.sparkSession)
-    candidates = materialize(candidates, "candidates")
-    accepted = candidates
-    while True:
-        refused = refused_by(accepted).select("seq").distinct()
-        nxt = materialize(candidates.join(refused, "seq", "left_anti"), "accepted")
-        if _same_sets(accepted, nxt):
-            return nxt
-        accepted = nxt
+def known_at(requests: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``column`` names a row of ``parent`` that stands when the request arrives."""
+    since = F.col("_since") if "_since" in parent.columns else F.lit(BEFORE_ALL)
+    known = parent.select(F.col("id").alias("_parent"), since.alias("_parent_since"))
+    return (requests.join(known, F.col(column) == F.col("_parent"), "left")
+            .withColumn(flag, F.coalesce(F.col("_parent_since") < F.col("seq"), F.lit(False)))
+            .drop("_parent", "_parent_since"))
 
 
-def _key(c: str, is_folded: bool) -> Column:
-    return folded(c) if is_folded else F.col(c)
-
-
-def update_candidates(spec: UpdateSpec, current: DataFrame, api_requests: DataFrame,
-                      parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Requests that would change an existing row, judged on their own: (seq, received_at, id, new values)."""
+def screen_updates(spec: UpdateSpec, api_requests: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Update requests whose body is fit to be written, whatever row they name: seq, received_at, id, _claim, new values."""
     reqs = rq.requests_for(api_requests, spec.route)
     v = F.col("v")
     ok = F.col("body_ok")
@@ -161,73 +140,46 @@ def update_candidates(spec: UpdateSpec, current: DataFrame, api_requests: DataFr
                                   *texts)
     for (table, column), parent in UPDATE_PARENTS.items():
         if table == spec.table:
-            known = (parents or {})[parent].select(F.col("id").alias("_pid"))
-            cands = (cands.join(known, F.col(column) == F.col("_pid"), "left")
-                     .where(F.col(f"_t_{column}").isNull() | F.col("_pid").isNotNull()).drop("_pid"))
-    since = ["_since"] if "_since" in current.columns else []
+            cands = (known_at(cands, column, (parents or {})[parent], "_known")
+                     .where(F.col(f"_t_{column}").isNull() | F.col("_known")).drop("_known"))
+    return cands.drop(*[f"_t_{f.column}" for f in spec.fields])
+
+
+def accepted_updates(spec: UpdateSpec, current: DataFrame, api_requests: DataFrame,
+                     parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Update requests that are written: (seq, received_at, id, new values)."""
+    cands = screen_updates(spec, api_requests, parents)
+    if spec.unique:
+        claims = cands.select("*", F.col("_claim").alias("company_id")) if spec.company_check else cands
+        settled = settle_claims(current, spec.unique, updates=claims, company_check=spec.company_check)
+        return cands.drop("_claim").join(settled.where("accepted").select("seq"), "seq", "left_semi")
+    since = F.col("_since") if "_since" in current.columns else F.lit(BEFORE_ALL)
     owner = [F.col("company_id").alias("_owner")] if spec.company_check else []
-    cands = cands.join(current.select("id", *owner, *since), "id")
-    if since:
-        cands = cands.where(F.col("seq") > F.col("_since")).drop("_since")
+    cands = cands.join(current.select("id", since.alias("_row_since"), *owner), "id").where("seq > _row_since")
     if spec.company_check:
         cands = cands.where(F.col("_owner") == F.col("_claim")).drop("_owner")
-    return cands.drop("_claim", *[f"_t_{f.column}" for f in spec.fields])
-
-
-def _update_conflicts(spec: UpdateSpec, current: DataFrame, candidates: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Requests whose new key value another row holds at the request's moment, given an accepted set."""
-    cols = [c for c, _ in spec.unique]
-    relevant = []
-    for c, f in spec.unique:
-        wanted = candidates.where(F.col(c).isNotNull()).select(_key(c, f).alias("_w")).distinct()
-        relevant.append(current.join(wanted, _key(c, f) == F.col("_w"), "left_semi").select("id", *cols))
-    originals = reduce(lambda a, b: a.unionByName(b), relevant).distinct().withColumn("start", F.lit(_MIN_SEQ))
-    originals = materialize(originals, "key-holders")
-
-    def refused_by(accepted: DataFrame) -> DataFrame:
-        segs = originals.unionByName(accepted.select("id", *cols, F.col("seq").alias("start")))
-        segs = segs.withColumn("end", F.lead("start").over(Window.partitionBy("id").orderBy("start")))
-        parts = []
-        for c, f in spec.unique:
-            s = segs.where(F.col(c).isNotNull()).select(
-                F.col("id").alias("_holder"), _key(c, f).alias("_val"), "start", "end")
-            cond = ((_key(c, f) == F.col("_val")) & (F.col("_holder") != F.col("id"))
-                    & (F.col("start") < F.col("seq")) & (F.col("end").isNull() | (F.col("seq") < F.col("end"))))
-            parts.append(candidates.where(F.col(c).isNotNull()).join(s, cond, "left_semi").select("seq"))
-        return reduce(lambda a, b: a.unionByName(b), parts)
-
-    return refused_by
+    return cands.drop("_claim", "_row_since")
 
 
-def apply_updates(spec: UpdateSpec, current: DataFrame, api_requests: DataFrame,
-                  parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Next state of ``current`` after its PUT requests, applied in seq order.
+def with_old_values(columns: list[str], current: DataFrame, applied: DataFrame) -> DataFrame:
+    """Accepted updates with ``_old``, the values just before, and ``_changed``, whether any value differs."""
+    values = F.struct(*columns)
+    stood = current.join(applied.select("id"), "id", "left_semi").select(
+        "id", *columns, F.lit(BEFORE_ALL).alias("seq"), F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    rows = last_before(stood.unionByName(applied.select("id", *columns, "seq", "received_at")), ["id"], "seq", values, "_old")
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in columns])
+    return rows.where(F.col("seq") > BEFORE_ALL).withColumn("_changed", differs)
 
-    A valid request overwrites every editable column (an absent key writes
-    null). ``updated_at`` becomes the arrival time of the last request that
-    changed at least one value. Unknown ids and, where the table is
-    company-owned, requests of another company change nothing.
-    """
-    cols = spec.columns
-    cands = update_candidates(spec, current, api_requests, parents)
-    if spec.unique:
-        applied = _fixpoint(cands, _update_conflicts(spec, current, cands))
-    else:
-        applied = cands
-    orig = current.select("id", *cols, F.lit(_MIN_SEQ).alias("seq"), F.lit(None).cast("timestamp_ntz").alias("received_at"))
-    orig = orig.join(applied.select("id").distinct(), "id", "left_semi")
-    hist = orig.unionByName(applied.select("id", *cols, "seq", "received_at"))
-    w = Window.partitionBy("id").orderBy("seq")
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in cols])
-    hist = hist.withColumn("_changed", changed & (F.col("seq") != _MIN_SEQ))
-    last = hist.groupBy("id").agg(
-        F.max_by(F.struct(*cols), "seq").alias("_new"),
-        F.max_by(F.when(F.col("_changed"), F.col("received_at")), F.when(F.col("_changed"), F.col("seq")))
-        .alias("_touched"))
+
+def write_updates(spec: UpdateSpec, current: DataFrame, history: DataFrame) -> DataFrame:
+    """The table after the updates of ``with_old_values``, applied in seq order."""
+    last = history.groupBy("id").agg(
+        F.max_by(F.struct(*spec.columns), "seq").alias("_new"),
+        F.max_by("received_at", F.when(F.col("_changed"), F.col("seq"))).alias("_touched"))
     out = current.join(last, "id", "left")
     sel = []
     for c in current.columns:
-        if c in cols:
+        if c in spec.columns:
             sel.append(F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c))
         elif c == "updated_at" and spec.has_updated_at:
             sel.append(F.coalesce(F.col("_touched"), F.col("updated_at")).alias("updated_at"))
@@ -236,6 +188,19 @@ def apply_updates(spec: UpdateSpec, current: DataFrame, api_requests: DataFrame,
     return out.select(*sel)
 
 
+def apply_updates(spec: UpdateSpec, current: DataFrame, api_requests: DataFrame,
+                  parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Next state of ``current`` after its PUT requests, applied in seq order.
+
+    A valid request overwrites every editable column (an absent key writes
+    null). ``updated_at`` becomes the arrival time of the last request that
+    changed at least one value. Unknown ids and, where the table is
+    company-owned, requests of another company change nothing.
+    """
+    applied = accepted_updates(spec, current, api_requests, parents)
+    return write_updates(spec, current, with_old_values(spec.columns, current, applied))
+
+
 # Soft deletes ------------------------------------------------------------------------------
 
 COMPANY_OWNED = {"products", "customers", "staff"}
@@ -280,27 +245,6 @@ def apply_soft_deletes(table: str, current: DataFrame, deletes: DataFrame) -> Da
 
 # Inserts -----------------------------------------------------------------------------------
 
-def first_claims(candidates: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
-    """Candidates that no earlier accepted candidate beats to a unique key value (nulls never clash)."""
-    def refused_by(accepted: DataFrame) -> DataFrame:
-        parts = []
-        for c, f in keys:
-            a = accepted.where(F.col(c).isNotNull()).select(_key(c, f).alias("_v"), F.col("seq").alias("_s"))
-            cond = (_key(c, f) == F.col("_v")) & (F.col("_s") < F.col("seq"))
-            parts.append(candidates.where(F.col(c).isNotNull()).join(a, cond, "left_semi").select("seq"))
-        return reduce(lambda x, y: x.unionByName(y), parts)
-    return _fixpoint(candidates, refused_by)
-
-
-def _with_existing_clash(df: DataFrame, existing: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
-    flag = F.lit(False)
-    for i, (c, f) in enumerate(keys):
-        held = existing.where(F.col(c).isNotNull()).select(_key(c, f).alias(f"_h{i}")).distinct()
-        df = df.join(held.withColumn(f"_hit{i}", F.lit(True)), _key(c, f) == F.col(f"_h{i}"), "left").drop(f"_h{i}")
-        flag = flag | F.col(f"_hit{i}").isNotNull()
-    return df.withColumn("_clash", flag).drop(*[f"_hit{i}" for i in range(len(keys))])
-
-
 @dataclass(frozen=True)
 class InsertSpec:
     table: str
@@ -345,15 +289,8 @@ INSERTS: dict[str, InsertSpec] = {
 }
 
 
-def insert_rows(spec: InsertSpec, current: DataFrame, api_requests: DataFrame,
-                parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Per request, in seq order: accepted with a new id, or the first reason to refuse it.
-
-    Reasons: bad_json, missing_field, bad_value, unknown_reference,
-    duplicate_key (a unique value held by an existing row or claimed by an
-    earlier accepted request). Ids continue after the table's highest id over
-    accepted requests.
-    """
+def screen_inserts(spec: InsertSpec, api_requests: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Insert requests with their values and the first reason to refuse each, unique keys aside."""
     reqs = rq.requests_for(api_requests, spec.route)
     v = F.col("v")
     base = reqs.select("seq", "received_at", "body_ok", F.col("company_id").alias("_claim"),
@@ -362,31 +299,40 @@ def insert_rows(spec: InsertSpec, current: DataFrame, api_requests: DataFrame,
                        F.when(F.col("body_ok"), spec.bad_value(v) if spec.bad_value else F.lit(False)).alias("_bad"))
     unknown = F.lit(False)
     for i, (c, parent) in enumerate(spec.references.items()):
-        known = (parents or {})[parent].select(F.col("id").alias(f"_p{i}"))
-        base = base.join(known, F.col(c) == F.col(f"_p{i}"), "left")
-        unknown = unknown | F.col(f"_p{i}").isNull()
-    if spec.unique:
-        base = _with_existing_clash(base, current, list(spec.unique))
+        base = known_at(base, c, (parents or {})[parent], f"_known{i}")
+        unknown = unknown | ~F.col(f"_known{i}")
     reason = (F.when(~F.col("body_ok"), F.lit("bad_json"))
               .when(F.col("_missing"), F.lit("missing_field"))
               .when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit("bad_value"))
               .when(unknown, F.lit("unknown_reference")))
-    if spec.unique:
-        reason = reason.when(F.col("_clash"), F.lit("duplicate_key"))
     base = base.withColumn("reject_reason", reason)
-    if spec.unique:
-        cands = base.where(F.col("reject_reason").isNull())
-        winners = first_claims(cands, list(spec.unique)).select("seq", F.lit(True).alias("_won"))
-        base = (base.join(winners, "seq", "left")
-                .withColumn("reject_reason", F.when(F.col("reject_reason").isNull() & F.col("_won").isNull(),
-                                                    F.lit("duplicate_key")).otherwise(F.col("reject_reason"))))
-    base = base.withColumn("accepted", F.col("reject_reason").isNull())
+    return base.withColumn("company_id", F.col("_claim")) if spec.company_from_claim else base
+
+
+def number_accepted(screened: DataFrame, current: DataFrame, keys: tuple[tuple[str, bool], ...], reason: str,
+                    id_column: str) -> DataFrame:
+    """Screened inserts with ``accepted`` and new ids; ``reason`` is given to those that claim a value in use."""
+    if keys:
+        able = screened.withColumn("able", F.col("reject_reason").isNull())
+        settled = settle_claims(current, keys, inserts=able).select("seq", "accepted", "taken", F.col("id").alias(id_column))
+        return screened.join(settled, "seq").withColumn(
+            "reject_reason", F.coalesce("reject_reason", F.when(F.col("taken"), F.lit(reason)))).drop("taken")
     top = current.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_top"))
-    ids = (number_rows(base.where(F.col("accepted")).select("seq"), ["seq"]).crossJoin(top)
-           .select("seq", (F.col("_top") + F.col("rank")).alias(spec.id_column)))
-    out = base.join(ids, "seq", "left")
-    if spec.company_from_claim:
-        out = out.withColumn("company_id", F.col("_claim"))
+    ids = (number_rows(screened.where(F.col("reject_reason").isNull()).select("seq"), ["seq"]).crossJoin(top)
+           .select("seq", (F.col("_top") + F.col("rank")).alias(id_column)))
+    return screened.join(ids, "seq", "left").withColumn("accepted", F.col("reject_reason").isNull())
+
+
+def insert_rows(spec: InsertSpec, current: DataFrame, api_requests: DataFrame,
+                parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per request, in seq order: accepted with a new id, or the first reason to refuse it.
+
+    Reasons: bad_json, missing_field, bad_value, unknown_reference,
+    duplicate_key (a unique value held by an existing row or claimed by an
+    earlier accepted request). Ids continue after the table's highest id over
+    accepted requests.
+    """
+    out = number_accepted(screen_inserts(spec, api_requests, parents), current, spec.unique, "duplicate_key", spec.id_column)
     return out.select("seq", "accepted", "reject_reason", spec.id_column,
                       *[f.column for f in spec.fields],
                       *(["company_id"] if spec.company_from_claim else []), "received_at").orderBy("seq")
