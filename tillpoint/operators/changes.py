@@ -162,8 +162,8 @@ def accepted_updates(spec: UpdateSpec, current: DataFrame, api_requests: DataFra
 
 
 def with_old_values(columns: list[str], current: DataFrame, applied: DataFrame) -> DataFrame:
-    """Accepted updates with ``_old``, the values just before, and ``_changed``, whether any value differs."""
-    values = F.struct(*columns)
+    """Accepted updates with ``_old``, the values just before and the seq that wrote them, and ``_changed``: any differs."""
+    values = F.struct("seq", *columns)
     stood = current.join(applied.select("id"), "id", "left_semi").select(
         "id", *columns, F.lit(BEFORE_ALL).alias("seq"), F.lit(None).cast("timestamp_ntz").alias("received_at"))
     rows = last_before(stood.unionByName(applied.select("id", *columns, "seq", "received_at")), ["id"], "seq", values, "_old")
@@ -227,6 +227,21 @@ def soft_delete_rows(tables: dict[str, DataFrame], api_requests: DataFrame) -> D
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def first_deletes(table: str, rows: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """The request that clears each row's active flag: id, seq, received_at and was_active. Later ones change nothing."""
+    segment = next(s for s, t in rq.RESOURCE_TABLES.items() if t == table)
+    asked = rq.requests_for(api_requests, f"DELETE /api/{segment}/{{id}}").select(
+        "seq", "received_at", F.col("target_id").alias("id"), F.col("company_id").alias("_claim"))
+    since = F.col("_since") if "_since" in rows.columns else F.lit(BEFORE_ALL)
+    owner = [F.col("company_id").alias("_owner")] if table in COMPANY_OWNED else []
+    hit = asked.join(rows.select("id", F.col("active").alias("was_active"), since.alias("_row_since"), *owner), "id")
+    hit = hit.where("seq > _row_since and was_active is distinct from false")
+    if owner:
+        hit = hit.where("_owner = _claim")
+    return hit.groupBy("id").agg(F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at"),
+                                 F.first("was_active").alias("was_active"))
+
+
 def apply_soft_deletes(table: str, current: DataFrame, deletes: DataFrame) -> DataFrame:
     """The table with active false for deleted rows; updated_at moves only where active changed."""
     d = deletes.where(F.col("table_name") == table).select(F.col("id").alias("_d"), "deleted_at")

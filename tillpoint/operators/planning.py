@@ -105,7 +105,7 @@ def stock_cover(products: DataFrame, invoices: DataFrame, invoice_lines: DataFra
         return F.when(F.col("sold_qty") > 0, (left * days).cast("double") / F.col("sold_qty"))
 
     return rows.select(F.col("id").alias("product_id"), "company_id", "stock_qty", "min_qty", "sold_qty",
-                       lasts(F.col("stock_qty")).alias("days_left"), lasts(F.col("stock_qty") - F.col("min_qty")).alias("days_to_low"))
+                       lasts(F.col("stock_qty")).alias("days_left"), lasts(F.col("stock_qty").cast("bigint") - F.col("min_qty")).alias("days_to_low"))
 
 
 STOCK_COVER_SQL = """

@@ -8,10 +8,12 @@ below ``spark.checkpoint.dir`` and return the data read back from there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators import accounts, catalog, changes, column_jobs, integrity, numbering, planning, reports, sales, stock
+from tillpoint.operators import accounts, audit, catalog, changes, column_jobs, integrity, numbering, planning, reports, sales, stock
 from tillpoint.operators import products as products_ops
 from tillpoint.plans import replay
 from tillpoint.plans.sql import register_sql
@@ -20,7 +22,8 @@ from tillpoint.session import materialize, new_work_dir
 from tillpoint.sources import export
 from tillpoint.sources import requests as rq
 from tillpoint.sources.publish import publish
-from tillpoint.sources.tables import load_report, load_tables, table_path, write_table
+from tillpoint.sources.tables import load_report, load_table, load_tables, table_path, write_table
+from tillpoint.sources.versions import load_version, save_version
 from tillpoint.streaming import daily as daily_streaming
 from tillpoint.streaming import ledger as ledger_streaming
 from tillpoint.streaming import posting as posting_streaming
@@ -508,12 +511,40 @@ _REPLAY_TABLES = ("companies", "categories", "admins", "outlets", "staff", "cust
                   "invoice_lines")
 
 
-def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the whole log, write every next table to a new folder, and summarise the change per table."""
-    t = _load(spark, tables_dir, "api_requests", *_REPLAY_TABLES)
+def _replayed(spark: SparkSession, tables_dir: str, *logs: str) -> tuple[dict[str, DataFrame], replay.Replay]:
+    """The tables before some stretches of the request log, and what the log does to them."""
+    t = _load(spark, tables_dir, *logs, *_REPLAY_TABLES)
     before = {n: t[n] for n in _REPLAY_TABLES}
-    after = replay.replay_request_log(before, t["api_requests"])
+    return before, replay.replay_requests(before, reduce(DataFrame.unionByName, [t[log] for log in logs]))
+
+
+def replay_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the log in arrival order, save every next table as a new version, and summarise the change per table."""
+    before, done = _replayed(spark, tables_dir, "api_requests")
     out = new_work_dir(spark, "replay_request_log")
-    publish(after, out)
-    written = {n: spark.read.parquet(f"{out}/{n}") for n in after}
-    return replay.replay_summary(before, written)
+    save_version(done.tables | {"refused_requests": done.refused}, out)
+    after = load_version(spark, out)
+    return replay.replay_summary(before, {n: after[n] for n in done.tables})
+
+
+def replay_request_log_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each request of both stretches of the log did; every next table is saved as a new version."""
+    _, done = _replayed(spark, tables_dir, "api_requests", "contested_requests")
+    save_version(done.tables | {"refused_requests": done.refused}, new_work_dir(spark, "replay_request_log_strict"))
+    return done.requests
+
+
+def next_master_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master tables as both stretches of the log leave them, saved whole as a new version to continue from."""
+    _, done = _replayed(spark, tables_dir, "api_requests", "contested_requests")
+    out = new_work_dir(spark, "next_master_data")
+    save_version({n: done.tables[n] for n in replay.MASTER_TABLES}, out)
+    return replay.master_rows(load_version(spark, out))
+
+
+def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of master data that the log changed, written to an audit table."""
+    t = _load(spark, tables_dir, "api_requests", *replay.MASTER_TABLES)
+    out = new_work_dir(spark, "change_log")
+    write_table(audit.change_log({n: t[n] for n in replay.MASTER_TABLES}, t["api_requests"]), out, sort_within=["table_name", "row_id"])
+    return load_table(spark, "change_log", out)

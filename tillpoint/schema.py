@@ -7,7 +7,7 @@ changing tables all read from here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ CUSTOMER_TYPES = ["Pessoa Física", "Pessoa Jurídica"]
 SALE_STATUSES = ["Pendente", "Concluída", "Cancelada"]
 PAYMENT_METHODS = ["Dinheiro", "Cartão", "PIX", "Boleto", "Outros"]
 PURCHASE_STATUSES = ["Pedido", "Entregue", "Cancelado"]
+MOVEMENT_TYPES = ["Entrada", "Saída", "Ajuste", "Transferência"]
+MOVEMENT_SOURCES = ["Venda", "Compra", "Ajuste", "Transferência"]
 
 # Fixed texts of stock movements.
 MOVE_OUT = "Saída"
@@ -193,6 +195,43 @@ TABLES: dict[str, TableSpec] = {
 STORED_TABLES = [n for n in TABLES if n != "api_requests"]
 ALL_TABLES = list(TABLES)
 
+# Tables that only some jobs use: further stretches of the request log, suppliers, and what the jobs themselves write.
+TABLES |= {
+    "contested_requests": replace(TABLES["api_requests"], name="contested_requests"),
+    "purchase_requests": replace(TABLES["api_requests"], name="purchase_requests"),
+    "suppliers": TableSpec(
+        "suppliers",
+        _c("id:id name:str cnpj:str email:str phone:str address:str city:str state:str postcode:str contact:str "
+           "company_id:id active:bool created_at:ts updated_at:ts"),
+        required=("name",),
+        lengths={"name": 255, "cnpj": 18, "email": 100, "phone": 20, "city": 100, "state": 2, "postcode": 10, "contact": 255},
+        unique=(UniqueKey(("cnpj",)),),
+        foreign=(ForeignKey("company_id", "companies", "cascade"),),
+    ),
+    "stock_movements": TableSpec(
+        "stock_movements",
+        _c("ref_type:str line_id:id product_id:id movement_no:id movement_type:str qty:int qty_before:id qty_after:id "
+           "reason:str ref_id:id user_id:id moved_at:ts"),
+        required=("product_id", "movement_type", "qty", "qty_before", "qty_after"),
+        enums={"movement_type": MOVEMENT_TYPES, "ref_type": MOVEMENT_SOURCES},
+        foreign=(ForeignKey("product_id", "products", "cascade"), ForeignKey("user_id", "staff", "restrict")),
+    ),
+    "sessions": TableSpec(
+        "sessions",
+        _c("seq:id user_id:id token:str ip_address:str user_agent:str login_at:ts expires_at:ts active:bool"),
+        required=("user_id", "token", "expires_at"),
+        lengths={"token": 255, "ip_address": 45},
+        unique=(UniqueKey(("token",)),),
+        foreign=(ForeignKey("user_id", "staff", "cascade"),),
+    ),
+    "change_log": TableSpec(
+        "change_log",
+        _c("seq:id column_name:str table_name:str row_id:id old_value:str new_value:str user_id:id ip_address:str "
+           "changed_at:ts"),
+        required=("seq", "column_name", "table_name", "row_id"),
+        foreign=(ForeignKey("user_id", "staff", "set_null"),),
+    ),
+}
+
 # Derived output schemas shared by several jobs.
-MOVEMENT_COLUMNS = ["ref_type", "line_id", "product_id", "movement_no", "movement_type", "qty",
-                    "qty_before", "qty_after", "reason", "ref_id", "user_id", "moved_at"]
+MOVEMENT_COLUMNS = TABLES["stock_movements"].column_names
