@@ -74,8 +74,7 @@ def _shuffled(df, n, folder):
         spark.table("unordered").where(F.col("_r") == k).drop("_r").coalesce(1).write.parquet(f"{folder}/chunk-{k}")
 
 
-def test_stream_ledger_with_lines_in_any_order(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(ledger, "SNAPSHOT_EVERY", 2)
+def test_stream_ledger_with_lines_in_any_order(spark, small_dir):
     t = _load(spark, small_dir, "products", "invoices", "invoice_lines", "purchase_orders", "purchase_lines")
     work = tempfile.mkdtemp(prefix="ledger-")
     for name in ("invoice_lines", "purchase_lines"):
@@ -90,10 +89,26 @@ def test_stream_ledger_with_lines_in_any_order(spark, small_dir, monkeypatch):
                 t["products"], t["invoices"], t["purchase_orders"], f"{work}/out", f"{work}/ck"))
     batch = stock.stock_ledger(*t.values())
     # A batch that stopped before its commit mark is not read.
-    spark.read.parquet(f"{work}/out/movements/epoch=0").limit(5).write.parquet(f"{work}/out/movements/epoch=99")
+    spark.read.parquet(f"{work}/out/movements/epoch=0").limit(5).write.partitionBy("month").parquet(f"{work}/out/movements/epoch=99")
     _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)
 
 
+def test_a_late_line_touches_only_its_own_hour(spark, small_dir):
+    t = _load(spark, small_dir, "products", "invoices", "invoice_lines", "purchase_orders", "purchase_lines")
+    late = t["invoice_lines"].orderBy("created_at").limit(1).first()
+    work = tempfile.mkdtemp(prefix="late-")
+    batches = ledger.LedgerBatches(t["products"], t["invoices"], t["purchase_orders"], f"{work}/out")
+    parts = [t["invoice_lines"].where(F.col("id") != late.id), t["invoice_lines"].where(F.col("id") == late.id)]
+    for epoch, (part, buys) in enumerate(zip(parts, (t["purchase_lines"], t["purchase_lines"].limit(0)), strict=True)):
+        batches(stock.line_movements(None, part, None, buys), epoch)
+    rewritten = spark.read.parquet(f"{work}/out/movements/epoch=1")
+    assert {(r.product_id, r.hour) for r in rewritten.collect()} == {(late.product_id, rewritten.first().hour)}
+    batch = stock.stock_ledger(*t.values())
+    _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)
+    ends = batch.groupBy("product_id").agg(F.max_by("qty_after", "movement_no").alias("stock_qty"), F.count("*").alias("moves"))
+    _same(ledger.current_balances(spark, f"{work}/out"), ends)
+
+
 def test_stream_posting_with_requests_in_any_order(spark, small_dir):
     t = _load(spark, small_dir, "api_requests", "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
     work = tempfile.mkdtemp(prefix="post-")

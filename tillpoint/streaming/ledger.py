@@ -1,31 +1,31 @@
-"""Streaming stock ledger: balances carried across micro-batches as versioned state.
+"""Streaming stock ledger: balances kept as sums per product and hour.
 
-Sale and purchase lines arrive as one stream. Each micro-batch is chained with
-the same distributed, bucketed running balance as the batch ledger, so a product
-on a tenth of all lines is still split over many tasks. The state is where each
-product's chain stands: its last place in ledger order, balance and movement count.
-
-Lines may arrive in any order. When one belongs before movements that are
-already out, those movements of its product are chained again from that point
-and written once more with the batch; readers take the latest version of a
-movement. Products whose lines arrive in order never have their history read.
+Sale and purchase lines arrive as one stream, in any order. A movement is stored
+with its balance counted from the start of its hour, and for every product and
+hour the sum of its changes is kept. The balance of a movement is the opening
+stock, plus the sums of the hours before, plus its own count. So a late line only
+rewrites its product's own hour: all later balances shift with the sum, and their
+movements are neither read nor written. A product on a tenth of all lines is
+spread over its hours.
 
 Everything of batch N is written under ``epoch=N`` with overwrite, then a commit
 mark, so a replayed batch rewrites the same rows, and only committed batches are
-read. Every SNAPSHOT_EVERY batches the state is written whole, and older state
-is not read any more.
+read. Of an hour that several batches wrote, the last version counts. Movements
+lie in folders by month, and a batch reads back only the months it has lines for.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, running_balance, with_either_user
+from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, with_either_user
 from tillpoint.schema import MOVEMENT_COLUMNS
 from tillpoint.session import materialize
 
+HOUR = ["product_id", "hour"]
+
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -34,29 +34,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-SNAPSHOT_EVERY = 20
-
-
-def _place() -> Column:
-    """A movement's place in ledger order."""
-    return F.struct(*LEDGER_ORDER)
-
-
-def _committed(spark: SparkSession, out: str, name: str, before: int | None = None, since: int = 0) -> DataFrame | None:
+def _committed(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     """The rows of ``name`` that committed micro-batches wrote, with their ``epoch``."""
     rows, marks = _read(spark, f"{out}/{name}"), _read(spark, f"{out}/_commits")
     if rows is None or marks is None:
         return None
-    marks = marks.where(F.col("epoch") >= since)
-    if before is not None:
-        marks = marks.where(F.col("epoch") < before)
-    return rows.where(F.col("epoch") >= since).join(marks.distinct(), "epoch", "left_semi")
-
-
-def _latest(movements: DataFrame) -> DataFrame:
-    """The last version of every movement."""
-    newest = movements.groupBy("ref_type", "line_id").agg(F.max("epoch").alias("epoch"))
-    return movements.join(newest, ["ref_type", "line_id", "epoch"], "left_semi")
+    return rows.join(marks.distinct(), "epoch", "left_semi")
 
 
 class LedgerBatches:
@@ -64,56 +47,34 @@ class LedgerBatches:
 
     def __init__(self, products: DataFrame, invoices: DataFrame, purchase_orders: DataFrame, out: str,
                  bucket_hours: int = 1):
-        self.products = products
+        self.opening = products.select(F.col("id").alias("product_id"), F.col("stock_qty").cast("bigint").alias("opening"))
         self.invoices = invoices
         self.purchase_orders = purchase_orders
         self.out = out.rstrip("/")
         self.bucket_hours = bucket_hours
 
-    def _state(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        """Where each product's chain stands after the batches before ``epoch``."""
-        whole = max(0, (epoch - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
-        rows = _committed(spark, self.out, "_state/balances", epoch, whole)
-        if rows is None:
-            return None
-        return rows.groupBy("product_id").agg(F.max_by(F.struct("place", "balance", "moves"), "epoch").alias("s")).select("product_id", "s.*")
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         marks = _read(spark, f"{self.out}/_commits")
         if marks is not None and not marks.where(F.col("epoch") == epoch).isEmpty():
             return
-        batch = materialize(batch, "ledger-lines")
-        firsts = batch.groupBy("product_id").agg(F.min(_place()).alias("first"))
-        opening = self.products.select("*", F.col("id").alias("product_id")).join(firsts, "product_id").select(
-            "product_id", "first", F.col("stock_qty").cast("bigint").alias("opening"), F.lit(0).cast("bigint").alias("opening_moves"))
-        moves = batch
-        state = self._state(spark, epoch)
-        if state is not None:
-            opening = materialize(opening.join(state, "product_id", "left"), "ledger-openings")
-            late = opening.where(F.col("first") < F.col("place")).select("product_id", "first")
-            opening = opening.select("product_id", "first", F.coalesce("balance", "opening").alias("opening"),
-                                     F.coalesce("moves", "opening_moves").alias("opening_moves"), F.col("opening").alias("_stock"))
-            if not late.isEmpty():
-                out = materialize(_latest(_committed(spark, self.out, "movements", epoch).join(
-                    late.select("product_id"), "product_id", "left_semi")).join(late, "product_id"), "ledger-late")
-                before = out.where(_place() < F.col("first")).groupBy("product_id").agg(
-                    F.max_by(F.struct("qty_after", "movement_no"), _place()).alias("b"))
-                again = late.select("product_id", F.lit(True).alias("again")).join(before, "product_id", "left")
-                opening = opening.join(again, "product_id", "left").select(
-                    "product_id", F.when(F.col("again"), F.coalesce("b.qty_after", "_stock")).otherwise(F.col("opening")).alias("opening"),
-                    F.when(F.col("again"), F.coalesce("b.movement_no", F.lit(0))).otherwise(F.col("opening_moves")).alias("opening_moves"))
-                moves = moves.unionByName(out.where(_place() > F.col("first")).select(*batch.columns))
-        moves = moves.withColumn("_bucket", hour_bucket("moved_at", self.bucket_hours))
-        chained = running_balance(moves, opening.select("product_id", "opening", "opening_moves"), LEDGER_ORDER)
-        movements = with_either_user(chained, self.invoices, self.purchase_orders)
-        movements.select(*MOVEMENT_COLUMNS, "kind", "delta").write.mode("overwrite").parquet(f"{self.out}/movements/epoch={epoch}")
-        written = spark.read.parquet(f"{self.out}/movements/epoch={epoch}")
-        last = written.groupBy("product_id").agg(F.max(F.struct(_place().alias("place"), F.col("qty_after").alias("balance"),
-                                                                F.col("movement_no").alias("moves"))).alias("s")).select("product_id", "s.*")
-        if state is not None and epoch % SNAPSHOT_EVERY == 0:
-            last = last.unionByName(state.join(last, "product_id", "left_anti"))
-        last.write.mode("overwrite").parquet(f"{self.out}/_state/balances/epoch={epoch}")
+        month = F.coalesce(F.date_format("moved_at", "yyyy-MM"), F.lit("none"))
+        lines = materialize(batch.join(self.opening, "product_id").withColumns(
+            {"hour": hour_bucket("moved_at", self.bucket_hours), "month": month}), "ledger-lines")
+        earlier = _committed(spark, self.out, "movements")
+        if earlier is not None:
+            months = [r.month for r in lines.select("month").distinct().collect()]
+            same_hours = earlier.where(F.col("month").isin(months)).join(lines.select(*HOUR), HOUR, "left_semi")
+            newest = same_hours.groupBy(*HOUR).agg(F.max("epoch").alias("epoch"))
+            lines = lines.unionByName(same_hours.join(newest, [*HOUR, "epoch"], "left_semi").select(*lines.columns))
+        so_far = Window.partitionBy(*HOUR).orderBy(*LEDGER_ORDER)
+        counted = lines.withColumns({"place": F.row_number().over(so_far), "change": F.sum("delta").over(
+            so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+        movements = with_either_user(counted, self.invoices, self.purchase_orders)
+        (movements.hint("rebalance", "month").sortWithinPartitions("month", *HOUR)
+         .write.mode("overwrite").partitionBy("month").parquet(f"{self.out}/movements/epoch={epoch}"))
+        sums = lines.groupBy(*HOUR, "opening").agg(F.sum("delta").alias("change"), F.count("*").alias("moves"))
+        sums.write.mode("overwrite").parquet(f"{self.out}/_state/hours/epoch={epoch}")
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{self.out}/_commits")
 
 
@@ -128,6 +89,24 @@ def start_ledger(sale_lines: DataFrame, purchase_lines: DataFrame, products: Dat
     return writer.start()
 
 
+def _hours(spark: SparkSession, out: str) -> DataFrame:
+    """The last version of every product's hours: opening stock, change, number of moves and epoch."""
+    return _committed(spark, out.rstrip("/"), "_state/hours").groupBy(*HOUR).agg(
+        F.max_by(F.struct("opening", "change", "moves", "epoch"), "epoch").alias("s")).select(*HOUR, "s.*")
+
+
+def current_balances(spark: SparkSession, out: str) -> DataFrame:
+    """Stock and number of movements of every product that has moved, from the hourly sums alone."""
+    return _hours(spark, out).groupBy("product_id").agg(
+        (F.first("opening") + F.sum("change")).alias("stock_qty"), F.sum("moves").alias("moves"))
+
+
 def streamed_movements(spark: SparkSession, out: str) -> DataFrame:
-    """The latest version of all movements of committed micro-batches."""
-    return _latest(_committed(spark, out.rstrip("/"), "movements")).select(*MOVEMENT_COLUMNS)
+    """All movements of committed micro-batches with their balances as of now."""
+    earlier = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    starts = _hours(spark, out).select(
+        *HOUR, "epoch", (F.col("opening") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).alias("_stock"),
+        F.coalesce(F.sum("moves").over(earlier), F.lit(0)).alias("_moves"))
+    rows = _committed(spark, out.rstrip("/"), "movements").join(starts, [*HOUR, "epoch"])
+    return rows.withColumns({"movement_no": F.col("_moves") + F.col("place"), "qty_after": F.col("_stock") + F.col("change"),
+                             "qty_before": F.col("_stock") + F.col("change") - F.col("delta")}).select(*MOVEMENT_COLUMNS)
