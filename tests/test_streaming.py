@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tests.test_plans import plan_of
 from tillpoint.operators import accounts, reports, sales, stock
 from tillpoint.plans.jobs import _load
 from tillpoint.streaming import daily, ledger, posting, sessions
@@ -134,15 +135,24 @@ def test_stream_daily_sales_with_lines_before_and_after_invoices(spark, small_di
         _deliver(chunk, inv_dir, f"c{k}")
     _split(t["invoice_lines"].withColumn("_r", -F.col("id")), "_r", [-1500, -700], f"{work}/lsrc")
     os.makedirs(line_dir)
-    for k in range(3):
+    for k in range(2):
         _deliver(f"{work}/lsrc/chunk-{k}", line_dir, f"c{k}")
-    lines = stream_table(spark, "invoice_lines", line_dir, 1)
-    q = daily.start_daily_sales(stream_table(spark, "invoices", inv_dir, 1), lines, t["outlets"],
-                                f"{work}/sink", f"{work}/ck")
-    run_to_end(q)
+
+    def run():
+        run_to_end(daily.start_daily_sales(stream_table(spark, "invoices", inv_dir, 1), stream_table(spark, "invoice_lines", line_dir, 1),
+                                           t["outlets"], f"{work}/sink", f"{work}/ck"))
+
+    run()
+    _deliver(f"{work}/lsrc/chunk-2", line_dir, "c2")  # after a stop, lines of invoices that came before it
+    run()
     assert_same(daily.daily_sales(spark.read.parquet(f"{work}/sink")), small_dir, daily.DAILY_SALES_SQL)
 
 
+def test_daily_sales_run_without_python(spark, small_dir):
+    plan = plan_of(daily.daily_sales_deltas(*_load(spark, small_dir, "invoices", "invoice_lines", "outlets").values()))
+    assert "Join" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_stream_posting_equals_batch_with_late_copies_and_restart(spark, sf_dir):
     t = _load(spark, sf_dir, "api_requests", "invoices", "invoice_lines", "products", "customers", "staff",
               "outlets")

@@ -1,71 +1,30 @@
 """Per company and day, the count and net revenue of sales as invoices and lines stream in.
 
-Lines may arrive before or long after their invoice, so the stream is keyed
-by sale: each sale's state holds its company and day once the invoice has
-arrived, or the line amounts seen so far before that. Each micro-batch emits
-only changes (one sale more, or extra revenue) for (company, day), appended
-to a Parquet sink with exactly-once semantics; the figures are the sum of
-the changes, so nothing is double counted across restarts.
+Lines may arrive before or long after their invoice, so the two streams are
+joined without a time limit: the join's state keeps what has no partner yet, and
+invoices for lines to come. Every invoice adds a sale and takes off its discount,
+and every line that has met its invoice adds its amount. These changes are
+appended to a Parquet sink with exactly-once semantics; the figures are their
+sums, so nothing is double counted across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-DELTA_SCHEMA = "company_id bigint, sale_date date, sales bigint, net_cents bigint"
-STATE_SCHEMA = "has_header boolean, company_id long, sale_day int, pending_cents long"
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        has_header, company, day, pending = state.get
-    else:
-        has_header, company, day, pending = False, None, None, 0
-    line_cents = int(pdf.loc[pdf["is_header"] == 0, "cents"].fillna(0).sum())
-    header = pdf[pdf["is_header"] == 1]
-    out = []
-    if has_header:
-        if line_cents:
-            out.append((company, day, 0, line_cents))
-    elif len(header):
-        h = header.iloc[0]
-        company = int(h["company_id"])
-        day = None if pd.isna(h["sale_day"]) else int(h["sale_day"])
-        out.append((company, day, 1, pending + line_cents - int(h["cents"])))
-        has_header, pending = True, 0
-    else:
-        pending += line_cents
-    state.update((has_header, company, day, pending))
-    if out:
-        res = pd.DataFrame(out, columns=["company_id", "sale_day", "sales", "net_cents"])
-        res["sale_date"] = [None if d is None or pd.isna(d) else (_EPOCH + pd.Timedelta(days=int(d))).date()
-                            for d in res["sale_day"]]
-        yield res[["company_id", "sale_date", "sales", "net_cents"]]
-
 
-def _cents(c):
-    return (c * 100).cast("bigint")
+from tillpoint.schema import TOTAL
 
 
 def daily_sales_deltas(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Streaming (company, day) changes from streaming invoices and lines and static outlets."""
-    outs = outlets.select(F.col("id").alias("outlet_id"), "company_id")
-    heads = (invoices.join(outs, "outlet_id")
-             .select(F.col("id").alias("sale_id"), F.lit(1).alias("is_header"), "company_id",
-                     F.datediff(F.to_date("sold_at"), F.lit("1970-01-01").cast("date")).alias("sale_day"),
-                     _cents(F.coalesce(F.col("discount"), F.lit(0))).alias("cents")))
-    lines = invoice_lines.select(
-        "sale_id", F.lit(0).alias("is_header"), F.lit(None).cast("bigint").alias("company_id"),
-        F.lit(None).cast("int").alias("sale_day"), _cents(F.col("line_total") - F.col("line_discount")).alias("cents"))
-    return heads.unionByName(lines).groupBy("sale_id").applyInPandasWithState(
-        _fold, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Streaming changes by company and day from streaming invoices and lines and static outlets."""
+    sold = invoices.join(outlets.select(F.col("id").alias("outlet_id"), "company_id"), "outlet_id").select(
+        F.col("id").alias("sale_id"), "company_id", F.to_date("sold_at").alias("sale_date"), "discount")
+    amount = (F.col("line_total") - F.col("line_discount")).alias("amount")
+    earned = invoice_lines.select("sale_id", amount).join(sold.drop("discount"), "sale_id")
+    return sold.select("company_id", "sale_date", F.lit(1).alias("sales"),
+                       (-F.coalesce("discount", F.lit(0))).cast(TOTAL).alias("net_revenue")).unionByName(
+        earned.select("company_id", "sale_date", F.lit(0).alias("sales"), F.col("amount").cast(TOTAL).alias("net_revenue")))
 
 
 def start_daily_sales(invoices: DataFrame, invoice_lines: DataFrame, outlets: DataFrame, sink: str,
@@ -81,7 +40,7 @@ def daily_sales(deltas: DataFrame) -> DataFrame:
     """Current figures from the appended changes."""
     return deltas.groupBy("company_id", "sale_date").agg(
         F.sum("sales").cast("bigint").alias("sales"),
-        (F.sum("net_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("net_revenue"))
+        F.sum("net_revenue").cast(TOTAL).alias("net_revenue"))
 
 
 DAILY_SALES_SQL = """
