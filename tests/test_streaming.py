@@ -118,9 +118,25 @@ def test_stream_posting_with_requests_in_any_order(spark, small_dir):
     statics = {k: v for k, v in t.items() if k != "api_requests"}
     for k in range(2):
         _deliver(f"{work}/src/chunk-{k}", f"{work}/in", f"c{k}")
-        run_to_end(posting.start_posting(stream_table(spark, "api_requests", f"{work}/in", 1), statics, f"{work}/out", f"{work}/ck"))
+        run_to_end(posting.start_posting(stream_table(spark, "api_requests", f"{work}/in", 1), statics, f"{work}/out", f"{work}/ck", width=100))
     batch = sales.post_sales(*t.values())
-    for name in ("outcomes", "lines"):
+    for name in posting.OUTPUTS:
+        expected = getattr(batch, name)
+        _same(posting.posted(spark, f"{work}/out", name).select(*expected.columns), expected)
+
+
+def test_a_late_request_posts_only_its_own_range(spark, small_dir):
+    t = _load(spark, small_dir, "api_requests", "invoices", "invoice_lines", "products", "customers", "staff", "outlets")
+    requests = t["api_requests"].where("method = 'POST' and path = '/api/sales'").dropDuplicates(["seq"])
+    late = sales.post_sales(*t.values()).outcomes.where("accepted").orderBy("seq").first().seq
+    work = tempfile.mkdtemp(prefix="post-late-")
+    poster = posting.StreamPoster({k: v for k, v in t.items() if k != "api_requests"}, f"{work}/out", width=20)
+    poster(requests.where(F.col("seq") != late), 0)
+    poster(requests.where(F.col("seq") == late), 1)
+    again = {r.seq for r in spark.read.parquet(f"{work}/out/outcomes/epoch=1").collect()}
+    assert late in again and {s // 20 for s in again} == {late // 20}
+    batch = sales.post_sales(*t.values())
+    for name in posting.OUTPUTS:
         expected = getattr(batch, name)
         _same(posting.posted(spark, f"{work}/out", name).select(*expected.columns), expected)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, with_either_user
-from tillpoint.schema import MOVEMENT_COLUMNS
+from tillpoint.schema import MOVEMENT_COLUMNS, TABLES
 from tillpoint.session import materialize
 
 HOUR = ["product_id", "hour"]
@@ -103,10 +103,13 @@ def current_balances(spark: SparkSession, out: str) -> DataFrame:
 
 def streamed_movements(spark: SparkSession, out: str) -> DataFrame:
     """All movements of committed micro-batches with their balances as of now."""
+    written = _committed(spark, out.rstrip("/"), "movements")
+    if written is None:
+        return spark.createDataFrame([], TABLES["stock_movements"].schema)
     earlier = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = _hours(spark, out).select(
         *HOUR, "epoch", (F.col("opening") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).alias("_stock"),
         F.coalesce(F.sum("moves").over(earlier), F.lit(0)).alias("_moves"))
-    rows = _committed(spark, out.rstrip("/"), "movements").join(starts, [*HOUR, "epoch"])
+    rows = written.join(starts, [*HOUR, "epoch"])
     return rows.withColumns({"movement_no": F.col("_moves") + F.col("place"), "qty_after": F.col("_stock") + F.col("change"),
                              "qty_before": F.col("_stock") + F.col("change") - F.col("delta")}).select(*MOVEMENT_COLUMNS)
