@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,9 @@ def change_log(tables: dict[str, DataFrame], api_requests: DataFrame) -> DataFra
     order under the rules of ``apply_updates`` and ``soft_delete_rows``, so each
     old value is the new value of the change before it. ``updated_at`` is left out.
     """
-    found = reduce(lambda a, b: a.unionByName(b),
-                   [value_changes(t, tables[t], api_requests, tables) for t in changes.UPDATES])
+    with ThreadPoolExecutor(len(changes.UPDATES)) as pool:  # tables do not wait for each other
+        parts = list(pool.map(lambda t: value_changes(t, tables[t], api_requests, tables), changes.UPDATES))
+    found = reduce(lambda a, b: a.unionByName(b), parts)
     who = rq.distinct_requests(api_requests.where(F.col("method").isin("PUT", "DELETE"))).select(
         "seq", "user_id", "ip_address", F.col("received_at").alias("changed_at"))
     return found.join(who, "seq").select("seq", "column_name", "table_name", "row_id", "old_value", "new_value",
