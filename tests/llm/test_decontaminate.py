@@ -29,10 +29,11 @@ def expected(docs, items, window=10):
     return out
 
 
-ITEMS = [(1, text(30, 1)), (2, text(12, 2)), (3, "Ünik word, HERE"), (4, None), (5, ""), (6, text(12, 2)), (7, "the " * 40)]
+ITEMS = [(1, text(30, 1)), (2, text(12, 2)), (3, "Ünik word, HERE"), (4, None), (5, ""), (6, text(12, 2)), (7, "the " * 40), (None, text(15, 8)), (None, text(15, 9))]
 TEXTS = {
     1: text(80, 10), 2: text(20, 11) + " " + text(30, 1).upper() + " " + text(20, 12),
-    3: "a ünik-word here. " + text(12, 2).replace("\n", ", "), 4: change(text(30, 1), 2, 5), 5: text(12, 2)[:-3], **ODD}
+    3: "a ünik-word here. " + text(12, 2).replace("\n", ", "), 4: change(text(30, 1), 2, 5), 5: text(12, 2)[:-3], 6: "a " + text(15, 8) + " b",
+    7: text(15, 8) + " c " + text(15, 9), **ODD}
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
@@ -48,6 +49,7 @@ def test_matches_equal_brute_force(spark, block_bytes):
 def test_keeps_clean_documents_whole(spark):
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     docs = frame(spark, TEXTS).withColumnRenamed("lang", "matches")
+    docs = docs.withColumns({"_matches": docs.doc_id, "_new": docs.doc_id})
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns
     clean = {i for i, (_, hit, _) in expected(TEXTS, ITEMS).items() if not hit}

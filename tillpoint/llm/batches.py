@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -36,3 +37,11 @@ def with_columns(batch: pa.RecordBatch, **more: pa.Array) -> pa.RecordBatch:
     """The batch with further columns; a column of the same name is replaced."""
     kept = [n for n in batch.schema.names if n not in more]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *more.values()], [*kept, *more])
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.batches import slices, texts_as_bytes, with_columns
+from tillpoint.llm.batches import slices, texts_as_bytes, unused_name, with_columns
 
 # Word characters are 0-9, a-z and everything outside ASCII, after lower-casing A-Z.
 _FOLD = bytes(
@@ -29,6 +29,7 @@ _FOLD = bytes(
 )
 BLOCK_BYTES = 8 << 20
 SCREEN_SIZE = 1 << 20
+NO_ID = -(1 << 63)  # stands for the id of items that have none
 
 MATCH_TYPE = ("struct<n_words:bigint,hits:array<struct<start:int,end:int>>,items:array<bigint>,"
               "longest:struct<item_id:bigint,item_start:int,start:int,n_words:int>>")
@@ -194,9 +195,10 @@ def match_batch(batch: pa.RecordBatch, block: BenchmarkBlock | None, text: str,
                 d = int(np.searchsorted(starts, a, "right")) - 1
                 hits.setdefault(d, []).append({"start": int(a - starts[d]), "end": int(b - starts[d])})
             for d, item in found["doc_item"].T.tolist():
-                items.setdefault(d, []).append(item)
+                items.setdefault(d, []).append(None if item == NO_ID else item)
             for d, length, suffix, position in found["best"].T.tolist():
-                longest[d] = {"item_id": int(block.items[suffix]), "item_start": int(block.offsets[suffix]),
+                item = int(block.items[suffix])
+                longest[d] = {"item_id": None if item == NO_ID else item, "item_start": int(block.offsets[suffix]),
                               "start": int(position - starts[d]), "n_words": length}
     rows = [{"n_words": c, "hits": hits.get(i, []), "items": items.get(i, []), "longest": longest.get(i)}
             for i, c in enumerate(counts)]
@@ -208,8 +210,8 @@ def match_batch(batch: pa.RecordBatch, block: BenchmarkBlock | None, text: str,
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_bytes: int) -> Iterator[BenchmarkBlock | None]:
     """The benchmark in blocks of about ``block_bytes`` of text, whatever its size."""
-    items = benchmark.where(F.col(text).isNotNull() & F.col(item_id).isNotNull()).select(
-        F.col(item_id).cast("long").alias("item"), F.col(text).cast("binary").alias("text"))
+    items = benchmark.where(F.col(text).isNotNull()).select(
+        F.coalesce(F.col(item_id).cast("long"), F.lit(NO_ID)).alias("item"), F.col(text).cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-total // block_bytes))
     for i in range(n):
@@ -224,22 +226,24 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, tex
     A window is ``window`` consecutive words of an item; a shorter item is one
     window, an item without words none. Null and empty texts have no words and
     match nothing; an empty benchmark matches nothing. Repeated documents and
-    items are each judged by themselves. A column of ``docs`` that is already
+    items are each judged by themselves; items without an id are searched for too
+    and reported together under a null id. A column of ``docs`` that is already
     called ``matches`` is replaced.
     """
     spark = docs.sparkSession
     kept = docs.drop("matches")
+    new = unused_name(docs, "_new")
     out = kept.withColumn("matches", F.array().cast(f"array<{MATCH_TYPE}>"))
     for block in _blocks(benchmark, item_id, text, window, block_bytes):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches, shared=shared):
             for piece in slices(batches, text):
-                yield with_columns(piece, _new=match_batch(piece, shared.value, text, window))
+                yield with_columns(piece, **{new: match_batch(piece, shared.value, text, window)})
 
         fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in out.schema.fields)
-        out = (out.mapInArrow(search, f"{fields}, _new {MATCH_TYPE}")
-               .withColumn("matches", F.concat("matches", F.array("_new"))).drop("_new"))
+        out = (out.mapInArrow(search, f"{fields}, {new} {MATCH_TYPE}")
+               .withColumn("matches", F.concat("matches", F.array(new))).drop(new))
     return out
 
 
@@ -265,6 +269,7 @@ def match_report(matched: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
                   item_id: str = "item_id") -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns."""
-    matched = match_benchmark(docs.withColumnRenamed("matches", "_matches"), benchmark, window, text, item_id)
+    aside = unused_name(docs, "_matches")
+    matched = match_benchmark(docs.withColumnRenamed("matches", aside), benchmark, window, text, item_id)
     clean = matched.where(F.forall("matches", lambda m: F.size(m["hits"]) == 0)).drop("matches")
-    return clean.withColumnRenamed("_matches", "matches").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return clean.withColumnRenamed(aside, "matches").select(*(F.col(f"`{c}`") for c in docs.columns))
