@@ -28,5 +28,6 @@ def test_sources_reach_their_weights(spark):
 def test_large_rates_and_odd_rows(spark):
     docs = frame(spark, {1: "a", 2: "b" * 5000, **ODD})
     assert mix_sources(docs.where("doc_id = 1 or doc_id = 2"), {"src1": 1.0}).count() > 4500
-    assert mix_sources(docs).count() >= 0
+    mixed = {(r.doc_id, r.text) for r in mix_sources(docs).collect()}
+    assert mixed and mixed <= {(r.doc_id, r.text) for r in docs.collect()}
     assert mix_sources(docs.limit(0)).count() == 0
