@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tests.test_plans import plan_of
-from tillpoint.operators import accounts, reports, sales, stock
+from tillpoint.operators import accounts, sales, stock
 from tillpoint.plans.jobs import _load
 from tillpoint.streaming import daily, ledger, posting, sessions
 from tillpoint.streaming.sources import run_to_end, stream_table
