@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.batches import slices
+from tillpoint.llm.batches import slices, unused_name
 from tillpoint.llm.graph import connected_components
 from tillpoint.llm.groups import tile_groups, tiles
 from tillpoint.llm.sieve import build_sieve, passes
@@ -212,11 +212,12 @@ def drop_repeated_lines(docs: DataFrame, most: int = 2, doc_id: str = "doc_id",
     called ``n_dropped`` is replaced.
     """
     kept = docs.drop("n_dropped")
-    found = find_repeated_lines(kept, most, doc_id, text).select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
-    rows = kept.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
-    rows = rows.withColumns({"_lines": F.split(F.col(text), "\n"), "n_dropped": F.coalesce(F.size("_repeated"), F.lit(0))})
-    rest = F.array_except(F.sequence(F.lit(1), F.size("_lines")), F.col("_repeated"))
-    left = F.array_join(F.transform(rest, lambda i: F.element_at("_lines", i)), "\n")
+    own, repeated, parts = (unused_name(kept, name) for name in ("_id", "_repeated", "_lines"))
+    found = find_repeated_lines(kept, most, doc_id, text).select(F.col("doc_id").alias(own), F.col("repeated").alias(repeated))
+    rows = kept.join(found, F.col(doc_id).eqNullSafe(F.col(own)), "left")
+    rows = rows.withColumns({parts: F.split(F.col(text), "\n"), "n_dropped": F.coalesce(F.size(repeated), F.lit(0))})
+    rest = F.array_except(F.sequence(F.lit(1), F.size(parts)), F.col(repeated))
+    left = F.array_join(F.transform(rest, lambda i: F.element_at(parts, i)), "\n")
     rows = rows.withColumn(text, F.when(F.col("n_dropped") > 0, left).otherwise(F.col(text)))
     rows = rows.where((F.col("n_dropped") == 0) | (F.btrim(text, F.lit(" \t\n\x0b\f\r")) != ""))
     return rows.select(*(F.col(f"`{c}`") for c in kept.columns), "n_dropped")

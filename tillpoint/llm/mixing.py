@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.batches import unused_name
 from tillpoint.session import materialize
 
 PIECE = 32.0  # a larger mean is drawn as a sum of Poisson draws, so that exp(-mean) stays a normal number
@@ -64,13 +65,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     that is already called ``copy`` is replaced.
     """
     kept = docs.drop("copy")
+    own, pieces, below, count = (unused_name(kept, name) for name in ("_source", "_pieces", "_below", "_count"))
     # Written first: its size is then known, and with few sources the texts need not be shuffled to join it.
     rates = materialize(repetition_rates(kept, weights, smoothing, source, text), "rates").select(
-        F.col("source").alias("_source"), F.col("pieces").alias("_pieces"), F.col("below").alias("_below"))
-    rows = kept.join(rates, F.col(source).eqNullSafe(F.col("_source")), "left")
-    count = F.aggregate(F.sequence(F.lit(1), F.col("_pieces")), F.lit(0), lambda n, piece: n + F.size(F.filter(
-        "_below", lambda p: p < uniform(F.col(doc_id), piece, F.lit(seed)))))
-    rows = rows.withColumn("_count", count).where("_count > 0").drop("_source", "_pieces", "_below")
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count")))).drop("_count")
+        F.col("source").alias(own), F.col("pieces").alias(pieces), F.col("below").alias(below))
+    rows = kept.join(rates, F.col(source).eqNullSafe(F.col(own)), "left")
+    copies = F.aggregate(F.sequence(F.lit(1), F.col(pieces)), F.lit(0), lambda n, piece: n + F.size(F.filter(
+        below, lambda p: p < uniform(F.col(doc_id), piece, F.lit(seed)))))
+    rows = rows.withColumn(count, copies).where(F.col(count) > 0).drop(own, pieces, below)
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(count)))).drop(count)
     place, order = (F.xxhash64(F.lit(seed), F.lit(k), F.col(doc_id), F.col("copy")) for k in ("place", "order"))
     return rows.repartition(place).sortWithinPartitions(order)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.batches import slices, texts_as_bytes
+from tillpoint.llm.batches import slices, texts_as_bytes, unused_name
 from tillpoint.llm.sieve import build_sieve, passes
 from tillpoint.session import materialize
 
@@ -177,12 +177,13 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **thre
     ``doc_id`` must be unique. A generalised word becomes ``<name>`` if it has a
     capital letter and ``<word>`` otherwise; null texts stay null.
     """
+    own, spans = unused_name(docs, "_id"), unused_name(docs, "_spans")
     found = find_personal_data(docs, doc_id=doc_id, text=text, **thresholds)
     changed = found.where((F.size("entities") > 0) | (F.size("terms") > 0)).select(
-        F.col("doc_id").alias("_id"), F.array_sort(F.concat(
+        F.col("doc_id").alias(own), F.array_sort(F.concat(
             F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))),
             F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["action"].alias("kind")))
-        )).alias("_spans"))
+        )).alias(spans))
     body = F.col(text)
 
     def put(kept, s):
@@ -194,8 +195,8 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **thre
             F.concat(kept["text"], F.substring(body, kept["to"] + 1, F.greatest(F.lit(0), s["start"] - kept["to"])), new).alias("text"),
             s["end"].alias("to")))
 
-    clean = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("to")), put,
+    clean = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("to")), put,
                         lambda s: F.concat(s["text"], F.substring(body, s["to"] + 1, F.length(body))))
-    rows = docs.join(changed, F.col(doc_id) == F.col("_id"), "left")
-    return rows.withColumn(text, F.when(F.col("_id").isNotNull(), clean).otherwise(body)).select(
+    rows = docs.join(changed, F.col(doc_id) == F.col(own), "left")
+    return rows.withColumn(text, F.when(F.col(own).isNotNull(), clean).otherwise(body)).select(
         *(F.col(f"`{c}`") for c in docs.columns))

@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.batches import unused_name
+
 WINDOW = 8
 
 
@@ -26,12 +28,14 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of 8 words that
     occur twice or more in the text. Columns of these names are replaced.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    # Helper columns start with an underscore; the table's own ones of that kind step aside.
+    aside = {c: unused_name(docs, f"own{c}") for c in docs.columns if c.startswith("_")}
+    body = F.coalesce(F.col(aside.get(text, text)), F.lit(""))
     # One blank between words makes the split a plain search instead of a regular expression.
     spaced = body
     for c in "\t\n\x0b\f\r":
         spaced = F.replace(spaced, F.lit(c), F.lit(" "))
-    rows = docs.withColumn("_spaced", spaced).withColumns({
+    rows = docs.withColumnsRenamed(aside).withColumn("_spaced", spaced).withColumns({
         "_words": F.filter(F.split("_spaced", " "), lambda w: w != ""),
         "_lines": F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""),
         "word_chars": F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"),
@@ -65,7 +69,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda s, i: F.struct((s["n"] + i + WINDOW - F.greatest(s["to"], i)).alias("n"), (i + WINDOW).alias("to")),
         lambda s: s["n"])
     return (rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-            .drop("_windows", "_sorted", "_at"))
+            .drop("_windows", "_sorted", "_at").withColumnsRenamed({new: old for old, new in aside.items()}))
 
 
 def basic_failure(min_words: int = 20, max_repeat_percent: int = 30) -> Column:

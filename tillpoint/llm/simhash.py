@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.batches import slices, texts_as_bytes, with_columns
+from tillpoint.llm.batches import slices, texts_as_bytes, unused_name, with_columns
 from tillpoint.llm.graph import connected_components
 from tillpoint.llm.groups import tile_groups, tiles
 from tillpoint.session import materialize
@@ -155,5 +155,6 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
     where its group has no other.
     """
     groups = near_duplicate_groups(docs, shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    name = unused_name(docs, "_kept")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")

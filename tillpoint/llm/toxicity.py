@@ -173,10 +173,10 @@ def learn_words(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_label
 
     At most about ``max_labelled`` labelled rows are used, chosen by a hash of
     their id, and copies of a text, near ones too, count once. A mark is taken if it is far commoner in toxic
-    texts than chance allows for as many marks as there are. Rows with a null
-    label or id teach nothing; without labels of both kinds nothing is learned.
+    texts than chance allows for as many marks as there are. Rows without an
+    id or with a label other than 0 and 1 teach nothing; without labels of both kinds nothing is learned.
     """
-    rated = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).select(
+    rated = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_toxic"))
     n = rated.count()
     share = min(1.0, max_labelled / max(n, 1))
