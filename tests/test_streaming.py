@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from tests.test_plans import plan_of
 from tillpoint.operators import accounts, sales, stock
+from tillpoint.plans import jobs
 from tillpoint.plans.jobs import _load
 from tillpoint.streaming import daily, ledger, posting, sessions
 from tillpoint.streaming.sources import run_to_end, stream_table
@@ -218,3 +219,13 @@ def test_stream_sessions_open_one_session_per_login(spark, sf_dir):
     want = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert got == want
     assert streamed.select("token").distinct().count() == streamed.count()
+
+
+def test_the_number_of_micro_batches_does_not_follow_the_number_of_files(spark, small_dir):
+    t = _load(spark, small_dir, "invoices")
+    work = tempfile.mkdtemp(prefix="files-")
+    t["invoices"].repartition(12).write.parquet(f"{work}/invoices.parquet")
+    stream = jobs._stream(spark, work, "invoices").select("id")
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start(f"{work}/out")
+    run_to_end(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [t["invoices"].count()]
