@@ -229,3 +229,18 @@ def test_the_number_of_micro_batches_does_not_follow_the_number_of_files(spark,
     query = stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start(f"{work}/out")
     run_to_end(query)
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [t["invoices"].count()]
+
+
+def test_a_batch_of_the_ledger_writes_only_its_own_lines(spark, small_dir):
+    t = _load(spark, small_dir, "products", "invoices", "invoice_lines", "purchase_orders", "purchase_lines")
+    # Every hour gets lines from both batches, and one invoice stands in its table twice.
+    twice = t["invoices"].unionByName(t["invoices"].where("id = 7"))
+    work = tempfile.mkdtemp(prefix="append-")
+    batches = ledger.LedgerBatches(t["products"], twice, t["purchase_orders"], f"{work}/out", bucket_hours=24 * 365)
+    for epoch in range(2):
+        part = t["invoice_lines"].where(F.col("id") % 2 == epoch)
+        batches(stock.line_movements(None, part, None, t["purchase_lines"].where(F.col("id") % 2 == epoch)), epoch)
+        written = spark.read.parquet(f"{work}/out/movements/epoch={epoch}")
+        assert written.where(F.col("line_id") % 2 != epoch).isEmpty()
+    batch = stock.stock_ledger(t["products"], twice, t["invoice_lines"], t["purchase_orders"], t["purchase_lines"])
+    _same(ledger.streamed_movements(spark, f"{work}/out").select(*batch.columns), batch)

@@ -1,17 +1,16 @@
 """Streaming stock ledger: balances kept as sums per product and hour.
 
-Sale and purchase lines arrive as one stream, in any order. A movement is stored
-with its balance counted from the start of its hour, and for every product and
-hour the sum of its changes is kept. The balance of a movement is the opening
-stock, plus the sums of the hours before, plus its own count. So a late line only
-rewrites its product's own hour: all later balances shift with the sum, and their
-movements are neither read nor written. A product on a tenth of all lines is
-spread over its hours.
+Sale and purchase lines arrive as one stream, in any order. A batch appends its
+movements and, for every product and hour, the sum of their changes. The balance
+of a movement is the opening stock, plus the sums of the hours before, plus the
+movements before it in its own hour, counted when the ledger is read. So a late
+line shifts all later balances by one sum, and no earlier movement is read or
+written again, however many batches there are. A product on a tenth of all lines
+is spread over its hours.
 
 Everything of batch N is written under ``epoch=N`` with overwrite, then a commit
 mark, so a replayed batch rewrites the same rows, and only committed batches are
-read. Of an hour that several batches wrote, the last version counts. Movements
-lie in folders by month, and a batch reads back only the months it has lines for.
+read. Movements lie in folders by month.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators.stock import LEDGER_ORDER, hour_bucket, line_movements, with_either_user
 from tillpoint.schema import MOVEMENT_COLUMNS, TABLES
-from tillpoint.session import materialize
 
 HOUR = ["product_id", "hour"]
 
@@ -59,18 +57,9 @@ class LedgerBatches:
         if marks is not None and not marks.where(F.col("epoch") == epoch).isEmpty():
             return
         month = F.coalesce(F.date_format("moved_at", "yyyy-MM"), F.lit("none"))
-        lines = materialize(batch.join(self.opening, "product_id").withColumns(
-            {"hour": hour_bucket("moved_at", self.bucket_hours), "month": month}), "ledger-lines")
-        earlier = _committed(spark, self.out, "movements")
-        if earlier is not None:
-            months = [r.month for r in lines.select("month").distinct().collect()]
-            same_hours = earlier.where(F.col("month").isin(months)).join(lines.select(*HOUR), HOUR, "left_semi")
-            newest = same_hours.groupBy(*HOUR).agg(F.max("epoch").alias("epoch"))
-            lines = lines.unionByName(same_hours.join(newest, [*HOUR, "epoch"], "left_semi").select(*lines.columns))
-        so_far = Window.partitionBy(*HOUR).orderBy(*LEDGER_ORDER)
-        counted = lines.withColumns({"place": F.row_number().over(so_far), "change": F.sum("delta").over(
-            so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
-        movements = with_either_user(counted, self.invoices, self.purchase_orders)
+        lines = batch.join(self.opening, "product_id").withColumns(
+            {"hour": hour_bucket("moved_at", self.bucket_hours), "month": month, "line": F.monotonically_increasing_id()})
+        movements = with_either_user(lines.drop("opening"), self.invoices, self.purchase_orders)
         (movements.hint("rebalance", "month").sortWithinPartitions("month", *HOUR)
          .write.mode("overwrite").partitionBy("month").parquet(f"{self.out}/movements/epoch={epoch}"))
         sums = lines.groupBy(*HOUR, "opening").agg(F.sum("delta").alias("change"), F.count("*").alias("moves"))
@@ -90,9 +79,9 @@ def start_ledger(sale_lines: DataFrame, purchase_lines: DataFrame, products: Dat
 
 
 def _hours(spark: SparkSession, out: str) -> DataFrame:
-    """The last version of every product's hours: opening stock, change, number of moves and epoch."""
+    """Every product's hours: opening stock, change and number of moves."""
     return _committed(spark, out.rstrip("/"), "_state/hours").groupBy(*HOUR).agg(
-        F.max_by(F.struct("opening", "change", "moves", "epoch"), "epoch").alias("s")).select(*HOUR, "s.*")
+        F.max_by("opening", "epoch").alias("opening"), F.sum("change").alias("change"), F.sum("moves").alias("moves"))
 
 
 def current_balances(spark: SparkSession, out: str) -> DataFrame:
@@ -108,8 +97,12 @@ def streamed_movements(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], TABLES["stock_movements"].schema)
     earlier = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     starts = _hours(spark, out).select(
-        *HOUR, "epoch", (F.col("opening") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).alias("_stock"),
+        *HOUR, (F.col("opening") + F.coalesce(F.sum("change").over(earlier), F.lit(0))).alias("_stock"),
         F.coalesce(F.sum("moves").over(earlier), F.lit(0)).alias("_moves"))
-    rows = written.join(starts, [*HOUR, "epoch"])
-    return rows.withColumns({"movement_no": F.col("_moves") + F.col("place"), "qty_after": F.col("_stock") + F.col("change"),
-                             "qty_before": F.col("_stock") + F.col("change") - F.col("delta")}).select(*MOVEMENT_COLUMNS)
+    # A line whose header stands in its table twice has two rows, but moves stock once.
+    inside = Window.partitionBy(*HOUR).orderBy(*LEDGER_ORDER, "epoch", "line")
+    same = (F.lag("epoch").over(inside) == F.col("epoch")) & (F.lag("line").over(inside) == F.col("line"))
+    rows = written.withColumn("_delta", F.when(same, 0).otherwise(F.col("delta"))).withColumns(
+        {"_place": F.dense_rank().over(inside), "_change": F.sum("_delta").over(inside)}).join(starts, HOUR)
+    return rows.withColumns({"movement_no": F.col("_moves") + F.col("_place"), "qty_after": F.col("_stock") + F.col("_change"),
+                             "qty_before": F.col("_stock") + F.col("_change") - F.col("delta")}).select(*MOVEMENT_COLUMNS)
