@@ -10,6 +10,8 @@ from tests.conftest import data_root
 from tillpoint.operators import accounts, changes, products, sales
 from tillpoint.plans import jobs
 from tillpoint.plans.jobs import _load
+from tillpoint.session import materialize
+from tillpoint.sources import requests as rq
 
 
 def test_post_sales_matches_sequential_posting(spark, sf_dir):
@@ -93,6 +95,18 @@ def test_unique_conflicts_follow_arrival_order(spark):
     assert out == {1: "222", 2: "111"}
 
 
+def test_a_written_log_needs_no_parsing(spark):
+    # made-up product requests for this test
+    reqs = spark.createDataFrame([(i, "PUT", f"/api/products/{i}", 7, body) for i, body in enumerate(
+        ['{"q": 2}', '{"q": 2.0}', '{"q": "2"}', '{"q": 2.50}', '{"q": 2', "[2]", None])],
+        "seq long, method string, path string, company_id long, body string")
+    written = materialize(rq.parsed_requests(reqs).coalesce(1), "test-log")
+    read = [rq.requests_for(log, "PUT /api/products/{id}").select(
+        "seq", "target_id", "body_ok", rq.integer(F.col("v"), "q"), rq.text(F.col("v"), "q")) for log in (reqs, written)]
+    assert sorted(read[0].collect()) == sorted(read[1].collect())
+    assert ["parseJson" in df._jdf.queryExecution().optimizedPlan().toString() for df in read] == [True, False]
+
+
 ODD = ["post_sales", "create_products", "insert_customers", "insert_companies", "register_staff",
        "update_products", "update_customers", "update_staff", "update_outlets", "soft_delete_rows",
        "resolve_logins", "parse_requests", "ingest_sale_requests", "company_kpis", "dashboard",
