@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import data_root
-from tillpoint.operators import accounts, changes, products, sales
+from tillpoint.operators import accounts, changes, claims, products, sales
 from tillpoint.plans import jobs
 from tillpoint.plans.jobs import _load
 from tillpoint.session import materialize
@@ -107,6 +107,18 @@ def test_a_written_log_needs_no_parsing(spark):
     assert ["parseJson" in df._jdf.queryExecution().optimizedPlan().toString() for df in read] == [True, False]
 
 
+def test_a_round_of_claims_works_out_its_rows_once(spark, monkeypatch):
+    windows = []
+    monkeypatch.setattr(claims, "materialize", lambda df, purpose: windows.append(
+        df._jdf.queryExecution().executedPlan().toString().count("Window [")) or materialize(df, purpose))
+    current = spark.createDataFrame([(1, "a"), (2, "b")], "id long, cnpj string")
+    inserts = spark.createDataFrame([(1, "a", True), (2, "c", True)], "seq long, cnpj string, able boolean")
+    updates = spark.createDataFrame([(3, 1, "d")], "seq long, id long, cnpj string")
+    settled = claims.settle_claims(current, (("cnpj", False),), inserts, updates).orderBy("seq").collect()
+    assert [(r.seq, r.id, r.accepted) for r in settled] == [(1, None, False), (2, 3, True), (3, 1, True)]
+    assert 0 < max(windows) <= 6
+
+
 ODD = ["post_sales", "create_products", "insert_customers", "insert_companies", "register_staff",
        "update_products", "update_customers", "update_staff", "update_outlets", "soft_delete_rows",
        "resolve_logins", "parse_requests", "ingest_sale_requests", "company_kpis", "dashboard",
